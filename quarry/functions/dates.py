@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 
 def parse_iso_local(text: Column | str) -> Column:
-    """ISO local date-time text (``T`` separator, optional fraction) as TIMESTAMP_NTZ."""
+    """ISO local date-time text (``T`` separator, optional fraction) as TIMESTAMP_NTZ; null when malformed."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")).cast(
-        "timestamp_ntz")
+    return col.try_cast("timestamp_ntz")
 
 
 def format_iso_local(ts: Column) -> Column:
