@@ -7,7 +7,11 @@ executors and survives the loss of any one of them.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +50,43 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 
 
 def apply_runtime_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs depend on."""
+    """Set the runtime SQL settings the jobs depend on and ship the library to executors."""
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
+    ship_library(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``addPyFile`` of a zip of it).
+
+    Functions run by ``mapInPandas`` import this package on the executors. The
+    zip is written once per application to the shared checkpoint folder.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    data = buffer.getvalue()
+    from quarry.sources import storage
+
+    target = f"{checkpoint_root(spark)}/quarry-lib/quarry-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    if not storage.exists(target):
+        fs, path = storage.resolve(target)
+        fs.create_dir(os.path.dirname(path), recursive=True)
+        with fs.open_output_stream(path) as out:
+            out.write(data)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

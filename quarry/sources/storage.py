@@ -76,6 +76,13 @@ def move(src: str, dst: str) -> None:
     fs.move(src_path, dst_path)
 
 
+def copy_file(src: str, dst: str) -> None:
+    fs, src_path = resolve(src)
+    _, dst_path = resolve(dst)
+    fs.create_dir(posixpath.dirname(dst_path), recursive=True)
+    fs.copy_file(src_path, dst_path)
+
+
 def delete_dir(uri: str) -> None:
     """Delete a folder this run created (staging or a replaced copy)."""
     fs, path = resolve(uri)
@@ -86,16 +93,18 @@ def delete_dir(uri: str) -> None:
 def replace_dir(new_uri: str, target_uri: str) -> None:
     """Publish the finished folder ``new_uri`` as ``target_uri``.
 
-    The old target is first renamed aside, then the new folder renamed into
-    place, then the old copy deleted. On a file system with atomic renames a
-    reader sees either the old or the new folder; a failure before the first
-    rename leaves the old folder untouched. One writer per target is assumed.
+    The old target is first renamed aside (to a hidden ``_replaced-`` name
+    that file listings skip), then the new folder renamed into place, then
+    the old copy deleted. On a file system with atomic renames a reader sees
+    either the old or the new folder; a failure before the first rename
+    leaves the old folder untouched. One writer per target is assumed.
     """
     fs, target = resolve(target_uri)
     _, new = resolve(new_uri)
-    aside = f"{target}.replaced-{uuid.uuid4().hex[:12]}"
+    parent, base = posixpath.split(target.rstrip("/"))
+    aside = posixpath.join(parent, f"_replaced-{base}-{uuid.uuid4().hex[:12]}")
     had_old = fs.get_file_info(target).type != pafs.FileType.NotFound
-    fs.create_dir(posixpath.dirname(target), recursive=True)
+    fs.create_dir(parent, recursive=True)
     if had_old:
         fs.move(target, aside)
     try:
