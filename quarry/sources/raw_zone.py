@@ -108,3 +108,21 @@ def quarantine_of(elements: DataFrame) -> DataFrame:
     """Every element (or whole page) that breaks the schema, with its first failed rule."""
     return (elements.filter(F.col("reason").isNotNull())
             .select("store_id", "sale_date", "page", "position", "reason"))
+
+
+def list_zone_files(spark: SparkSession, root: str, zone: str, ext: str) -> DataFrame:
+    """``store_id, sale_date, file_name`` of every ``*.<ext>`` file published in ``zone``.
+
+    A metadata-only listing: the ``binaryFile`` reader is asked for the path
+    column alone, so file contents are never read.
+    """
+    pattern = zones.zone_glob(root, zone)
+    try:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}").load(pattern).select("path")
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return spark.createDataFrame([], "store_id bigint, sale_date string, file_name string")
+        raise
+    parts = zones.path_parts(F.col("path"), zone)
+    return listing.select(parts["store_id"].alias("store_id"), parts["sale_date"].alias("sale_date"),
+                          parts["file_name"].alias("file_name"))

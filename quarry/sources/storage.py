@@ -61,12 +61,23 @@ def read_bytes(uri: str, limit: int | None = None) -> bytes:
 
 
 def list_files(uri: str, recursive: bool = False) -> list[str]:
-    """Paths of the plain files under ``uri`` (empty when it does not exist)."""
+    """Locations of the plain files under ``uri`` (empty when it does not exist).
+
+    Returned in the same form as ``uri`` (scheme kept), so they can be passed
+    straight back to these helpers or to Spark.
+    """
     fs, path = resolve(uri)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:
         return []
     infos = fs.get_file_info(pafs.FileSelector(path, recursive=recursive))
-    return sorted(i.path for i in infos if i.type == pafs.FileType.File)
+    prefix = _scheme_prefix(uri)
+    return sorted(prefix + i.path for i in infos if i.type == pafs.FileType.File)
+
+
+def _scheme_prefix(uri: str) -> str:
+    if "://" in uri and not uri.startswith("file:"):
+        return uri.split("://", 1)[0] + "://"
+    return ""
 
 
 def move(src: str, dst: str) -> None:
