@@ -41,9 +41,16 @@ def _run_id() -> str:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a read of it (cuts lineage, no recompute)."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once as Parquet and return a read of it (cuts lineage, no recompute).
+
+    At most ``spark.sql.shuffle.partitions`` files are written (sized for the
+    cluster), so inputs made of many small page files do not turn into as
+    many tiny tasks in every later read.
+    """
+    spark = df.sparkSession
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.coalesce(target).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _check_requests(requests: DataFrame) -> None:
@@ -123,7 +130,8 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     conforms; it is then published whole, one ``<stem>.avro`` per JSON file.
     An invalid day stages nothing and keeps its earlier staged files (or,
     with ``clear_invalid``, is published empty). A day without pages
-    publishes an empty folder and succeeds. Failing elements are written to
+    publishes an empty folder and succeeds. ``days`` lists the (store, day)
+    folders to stage; by default every day with at least one ``.json`` file. Failing elements are written to
     ``<stg_root>/_quarantine/<run>``. Returns one row per day: ``store_id,
     sale_date, success, files_converted, staged_records, output_dir``.
     """
@@ -161,8 +169,12 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     records = good.filter(F.col("position") > 0)
     fmt = avro_format(spark)
     sink.write_avro_pages(records, f"{run}/avro", fmt, schema_json(schema), fields)
-    empty_file = _header_only_avro(spark, f"{run}/empty", fmt, schema)
-    pages = good.groupBy(*DAY, "stem").agg(F.max(F.col("position") > 0).alias("has_records"))
+    pages = _materialise(good.groupBy(*DAY, "stem").agg(
+        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records")), f"{run}/pages")
+    # Pages holding [] get a header-only Avro file; it is made only when one exists.
+    empty_file = None
+    if pages.filter(~F.col("has_records")).limit(1).collect():
+        empty_file = _header_only_avro(spark, f"{run}/empty", fmt, schema)
     sink.place_avro_pages(pages, f"{run}/avro", f"{run}/days", empty_file).write.parquet(f"{run}/placed")
 
     to_publish = status.filter(F.col("success") | F.lit(clear_invalid)).select(*DAY)

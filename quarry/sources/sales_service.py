@@ -32,25 +32,32 @@ DAY = ["store_id", "sale_date"]
 RESPONSE_COLUMNS = ["store_id", "sale_date", "page", "status", "body"]
 
 
+# Calendar days of sales are few (365 a year); up to this many are broadcast.
+MAX_BROADCAST_DAYS = 100_000
+
+
 def all_requests(responses: DataFrame) -> DataFrame:
     """Every store that appears in the responses crossed with every day that does.
 
-    The two distinct sets are dimension-sized (stores and calendar days), and
-    the result is by definition one row per (store, day).
+    The result is by definition one row per (store, day), and both inputs are
+    dimension-sized distinct sets. The day set is broadcast once its size is
+    checked against :data:`MAX_BROADCAST_DAYS`, so each store's requests are
+    formed where the store is; a larger day set falls back to a plain product.
     """
     stores = responses.select("store_id").distinct()
     days = responses.select("sale_date").distinct()
+    if days.limit(MAX_BROADCAST_DAYS + 1).count() <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
     return stores.crossJoin(days)
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """One row per (store, day, page) with ``usable`` and the ``reason`` it is not.
+def classify_responses(pages: DataFrame) -> DataFrame:
+    """Each response (one per store, day and page) with ``usable`` and the ``reason`` it is not.
 
     Reasons: ``status_<code>`` for a status other than 200; ``bad_json`` for
     a null body or one that is not JSON; ``empty`` for a JSON value that is
     empty or false.
     """
-    pages = responses.select(*RESPONSE_COLUMNS).dropDuplicates(["store_id", "sale_date", "page"])
     parsed = J.parse(F.col("body"))
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string")))
               .when(F.col("body").isNull() | parsed.isNull(), F.lit("bad_json"))
@@ -89,9 +96,11 @@ def scan(responses: DataFrame, requests: DataFrame | None = None) -> tuple[DataF
     """
     if requests is None:
         requests = all_requests(responses)
-    classified = classify_responses(restrict(responses, requests))
-    stops = stop_points(classified, requests)
-    saved = (classified.join(stops.select(*DAY, "stop_page"), DAY)
+    pages = (restrict(responses, requests).select(*RESPONSE_COLUMNS)
+             .dropDuplicates(["store_id", "sale_date", "page"]))
+    stops = stop_points(classify_responses(pages), requests)
+    # Every page below its request's stop page is usable by construction: no second parse.
+    saved = (pages.join(stops.select(*DAY, "stop_page"), DAY)
              .filter(F.col("page") < F.col("stop_page"))
              .select(*DAY, F.col("page").cast("int").alias("page"), F.col("body").alias("payload")))
     return saved, stops

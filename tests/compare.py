@@ -55,3 +55,14 @@ def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False, dig
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: {g} != {w}"
     return len(got)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
