@@ -60,8 +60,8 @@ def write_monthly_partitions(payment: DataFrame, table_path: str, first: dt.date
     rows = payment.filter(_in_span(first, end)).select(*PAYMENT_COLUMNS).withColumn(
         "month", month_key(F.col("payment_date")))
     staging = f"{table_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").partitionBy("month").parquet(staging)
-    storage.replace_dir(staging, table_path)
+    storage.write_then_replace(lambda path: rows.write.mode("errorifexists").partitionBy("month").parquet(path),
+                               staging, table_path)
 
 
 def payments_outside_partitions_of(payment: DataFrame, first: dt.date = FIRST_MONTH,
@@ -96,8 +96,8 @@ def replace_month(spark: SparkSession, table_path: str, month: str, rows: DataFr
     if outside:
         raise ValueError(f"row outside month {month}: {outside[0]}")
     staging = storage.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
-    rows.select(*PAYMENT_COLUMNS).write.mode("errorifexists").parquet(staging)
-    storage.replace_dir(staging, storage.join(table_path, f"month={month}"))
+    storage.write_then_replace(lambda path: rows.select(*PAYMENT_COLUMNS).write.mode("errorifexists").parquet(path),
+                               staging, storage.join(table_path, f"month={month}"))
 
 
 def partition_summary(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
@@ -230,3 +230,43 @@ FROM (SELECT customer_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(22,2
       FROM payment GROUP BY customer_id) p
 LEFT JOIN renter c ON c.customer_id = p.customer_id
 """
+
+
+def late_fee_revenue_of(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
+                        film: DataFrame) -> DataFrame:
+    """Per month ``YYYY-MM``: positive payments split into the film's rental rate and the late fee above it.
+
+    A payment's base is the smaller of its amount and the rate of the film of
+    its rental's copy; the fee is what exceeds the rate. Payments whose film
+    cannot be resolved, and refunds or zero payments, are left out.
+    """
+    rate = (rental.select("rental_id", "inventory_id")
+            .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .join(film.select("film_id", "rental_rate"), "film_id")
+            .select("rental_id", "rental_rate"))
+    paid = payment.filter(F.col("amount") > 0).select(
+        "rental_id", "amount", F.date_format("payment_date", "yyyy-MM").alias("month"))
+    split = paid.join(rate, "rental_id").select(
+        "month", "amount", F.least(F.col("amount"), F.col("rental_rate")).alias("base"))
+    return (split.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.sum("base").cast(MONEY).alias("base_revenue"),
+                 F.sum(F.col("amount") - F.col("base")).cast(MONEY).alias("late_fees"),
+                 F.count(F.when(F.col("amount") > F.col("base"), 1)).alias("late_payments")))
+
+
+def late_fee_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return late_fee_revenue_of(t.payment, t.rental, t.inventory, t.film)
+
+
+LATE_FEE_REVENUE_SQL = """
+SELECT strftime(p.payment_date, '%Y-%m') AS month, count(*) AS payments,
+       CAST(sum(least(p.amount, f.rental_rate)) AS DECIMAL(22,2)) AS base_revenue,
+       CAST(sum(p.amount - least(p.amount, f.rental_rate)) AS DECIMAL(22,2)) AS late_fees,
+       count(*) FILTER (WHERE p.amount > f.rental_rate) AS late_payments
+FROM payment p JOIN rental r ON r.rental_id = p.rental_id JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film f ON f.film_id = i.film_id
+WHERE p.amount > 0
+GROUP BY 1
+"""

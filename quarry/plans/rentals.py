@@ -104,7 +104,7 @@ def category_revenue_of(category: DataFrame, film: DataFrame, inventory: DataFra
     Default: a payment counts for the film of the copy of the rental with its
     ``rental_id``. ``as_written``: a payment counts once for every rental
     whose ``inventory_id`` equals the payment's ``rental_id``, with that
-    rental's own copy and film — the join key of the original SQL.
+    rental's own copy and film (payments keyed by copy id).
     """
     paid = payment.groupBy("rental_id").agg(F.sum("amount").alias("amount"))
     if as_written:
@@ -458,3 +458,68 @@ SELECT 'payment', count(*), count(*) - count(DISTINCT payment_id),
                           OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM renter)))
 FROM payment
 """
+
+# ---------------------------------------------------------------------------
+# durations and utilisation
+
+
+def rental_duration_by_category_of(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                                   category: DataFrame) -> DataFrame:
+    """Per category name: returned rentals, mean and longest rental time in hours.
+
+    Only rentals returned at or after their start count. Exact durations (in
+    microseconds) are summed per copy first, so the join to films and categories
+    carries one row per copy rather than one per rental.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date"))
+    returned = rental.filter(F.col("return_date") >= F.col("rental_date"))
+    per_copy = returned.groupBy("inventory_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(micros).alias("s"), F.max(micros).alias("m"))
+    per_category = (per_copy.join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                    .join(film.select("film_id", "category_id"), "film_id")
+                    .join(category.select("category_id", F.col("name").alias("category_name")), "category_id")
+                    .groupBy("category_name")
+                    .agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("m").alias("m")))
+    return per_category.select(
+        "category_name", F.col("n").cast("bigint").alias("returned_rentals"),
+        (F.col("s") / F.col("n") / 3.6e9).alias("mean_hours"),
+        (F.col("m") / 3.6e9).alias("max_hours"))
+
+
+def rental_duration_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return rental_duration_by_category_of(t.rental, t.inventory, t.film, t.category)
+
+
+RENTAL_DURATION_BY_CATEGORY_SQL = """
+SELECT c.name AS category_name, count(*) AS returned_rentals,
+       sum(epoch_us(r.return_date) - epoch_us(r.rental_date)) / count(*) / 3.6e9 AS mean_hours,
+       max(epoch_us(r.return_date) - epoch_us(r.rental_date)) / 3.6e9 AS max_hours
+FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+JOIN film f ON f.film_id = i.film_id JOIN category c ON c.category_id = f.category_id
+WHERE r.return_date >= r.rental_date
+GROUP BY 1
+"""
+
+
+def store_inventory_utilisation_of(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per store: copies, copies rented at least once, rentals, and the share of copies ever rented."""
+    per_copy = rental.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("r"))
+    copies = inventory.select("inventory_id", "store_id").join(per_copy, "inventory_id", "left")
+    return (copies.groupBy("store_id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count("r").alias("rented_copies"),
+                 F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rentals"))
+            .withColumn("utilisation", F.col("rented_copies") / F.col("copies")))
+
+
+def store_inventory_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    return store_inventory_utilisation_of(t.inventory, t.rental)
+
+
+STORE_INVENTORY_UTILISATION_SQL = """
+SELECT i.store_id, count(*) AS copies, count(r.n) AS rented_copies, coalesce(sum(r.n), 0) AS rentals,
+       count(r.n) / count(*) AS utilisation
+FROM inventory i LEFT JOIN (SELECT inventory_id, count(*) AS n FROM rental GROUP BY 1) r USING (inventory_id)
+GROUP BY 1
+"""

@@ -23,18 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
-from quarry.session import apply_runtime_settings
+from quarry.session import apply_runtime_settings, work_dir
 from quarry.sinks import files as sink
 from quarry.sources import raw_zone, sales_service, storage, zones
 from quarry.sources.avro import SALE_SCHEMA, avro_format, fields_of, schema_json, spark_schema_ddl
 
 DAY = ["store_id", "sale_date"]
 
-EXTRACT_COLUMNS = "store_id bigint, sale_date string, success boolean, message string, pages_saved int, " \
-                  "output_path string"
-STAGE_SUMMARY_COLUMNS = "store_id bigint, sale_date string, success boolean, files_converted int, " \
-                        "staged_records bigint, output_dir string"
-
 
 def _run_id() -> str:
     return uuid.uuid4().hex[:16]
@@ -65,39 +60,53 @@ def _check_requests(requests: DataFrame) -> None:
 
 
 def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, token: str | None,
-                  requests: DataFrame | None = None) -> DataFrame:
+                  requests: DataFrame | None = None, on_error: str = "stop") -> DataFrame:
     """Save every page before each request's stop as a raw JSON file, replacing the day's folder.
 
     ``responses``: the service's answers ``store_id, sale_date, page, status,
     body``; ``requests``: ``store_id, sale_date`` (default: every store × every
     day in ``responses``). ``token`` is the service credential; it must be
     given even when the responses are a recorded table, and it never enters
-    a plan or a log. Returns one row per request: ``store_id, sale_date,
-    success, message, pages_saved, output_path``.
+    a plan or a log. An error page looks like the end of the data, so with
+    ``on_error="fail"`` any request that stopped for another reason than an
+    empty page fails the run before anything is written; the default
+    ``"stop"`` saves what came before it. Returns one row per request:
+    ``store_id, sale_date, success, message, pages_saved, output_path``.
     """
     if not token:
         raise ValueError("missing service token")
     if not raw_root:
         raise ValueError("missing raw zone root")
+    if on_error not in ("stop", "fail"):
+        raise ValueError("on_error must be 'stop' or 'fail'")
     apply_runtime_settings(spark)
     if requests is None:
         requests = sales_service.all_requests(responses)
     requests = requests.select(*DAY).distinct()
     _check_requests(requests)
 
-    run = zones.work_dir(raw_root, _run_id())
-    requests = _materialise(requests, f"{run}/requests")
+    tables = work_dir(spark, "extract")
+    files = zones.work_dir(raw_root, _run_id())
+    requests = _materialise(requests, f"{tables}/requests")
     saved, stops = sales_service.scan(responses, requests)
-    stops = _materialise(stops, f"{run}/stops")
-    sink.write_page_files(saved, f"{run}/pages").write.parquet(f"{run}/written")
-    sink.prepare_days(requests, f"{run}/pages", zones.RAW)
-    published = sink.publish_days(requests, f"{run}/pages", raw_root, zones.RAW)
+    stops = _materialise(stops, f"{tables}/stops")
+    if on_error == "fail":
+        broken = stops.filter(F.col("stop_reason") != "empty").limit(1).collect()
+        if broken:
+            b = broken[0]
+            raise RuntimeError(f"paging of store {b['store_id']} on {b['sale_date']} stopped at page "
+                               f"{b['stop_page']}: {b['stop_reason']}")
+    sink.write_page_files(saved, f"{files}/pages").write.parquet(f"{tables}/written")
+    sink.prepare_days(requests, f"{files}/pages", zones.RAW)
+    published = sink.publish_days(requests, f"{files}/pages", raw_root, zones.RAW)
     summary = stops.join(published, DAY).select(
         *DAY, F.lit(True).alias("success"),
         F.when(F.col("pages_saved") == 0, F.lit("No data found"))
         .otherwise(F.concat(F.lit("Data saved to "), F.col("output_path"))).alias("message"),
         "pages_saved", "output_path")
-    return _materialise(summary, f"{run}/summary")
+    result = _materialise(summary, f"{tables}/summary")
+    storage.delete_dir(files)  # this run's staging folders, emptied by the swaps
+    return result
 
 
 def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
@@ -105,15 +114,18 @@ def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
 
     ``pages``: ``store_id, sale_date, page, payload``. Returns one row per
     written file with the number of elements of its top-level array (null
-    when the page is not an array).
+    when the page is not an array). Nothing but the page files stays in
+    ``root``.
     """
     apply_runtime_settings(spark)
-    run = zones.work_dir(root, _run_id())
-    pages = _materialise(pages.select(*DAY, "page", "payload"), f"{run}/input")
-    sink.write_page_files(pages, f"{run}/pages").write.parquet(f"{run}/written")
-    days = pages.select(*DAY).distinct()
-    sink.prepare_days(days, f"{run}/pages", zones.RAW)
-    sink.publish_days(days, f"{run}/pages", root, zones.RAW).write.parquet(f"{run}/published")
+    tables = work_dir(spark, "pages")
+    files = zones.work_dir(root, _run_id())
+    pages = _materialise(pages.select(*DAY, "page", "payload"), f"{tables}/input")
+    sink.write_page_files(pages, f"{files}/pages").write.parquet(f"{tables}/written")
+    days = _materialise(pages.select(*DAY).distinct(), f"{tables}/days")
+    sink.prepare_days(days, f"{files}/pages", zones.RAW)
+    sink.publish_days(days, f"{files}/pages", root, zones.RAW).write.parquet(f"{tables}/published")
+    storage.delete_dir(files)  # this run's staging folders, emptied by the swaps
     elements = F.array_size(J.array_elements(J.parse(F.col("payload")))).cast("int")
     return pages.select(*DAY, zones.page_file_col("json").alias("file_name"), elements.alias("elements"))
 
@@ -140,15 +152,16 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     schema = schema or SALE_SCHEMA
     fields = [f.name for f in fields_of(schema)]
     run_id = _run_id()
+    tables = work_dir(spark, "stage")
     run = zones.work_dir(stg_root, run_id)
 
     files = raw_zone.read_raw_files(spark, raw_root, days)
     elements = _materialise(
         raw_zone.checked_elements(files, schema).withColumn("stem", raw_zone.file_stem(F.col("file_name"))),
-        f"{run}/elements")
+        f"{tables}/elements")
     if days is None:
         days = elements.select(*DAY).distinct()
-    days = _materialise(days.select(*DAY).distinct(), f"{run}/days")
+    days = _materialise(days.select(*DAY).distinct(), f"{tables}/days")
 
     per_day = elements.groupBy(*DAY).agg(
         F.count_distinct("file_name").alias("files"),
@@ -159,7 +172,7 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
                       F.coalesce("failures", F.lit(0)).alias("failures"),
                       F.coalesce("records", F.lit(0)).alias("records"))
               .withColumn("success", F.col("failures") == 0))
-    status = _materialise(status, f"{run}/status")
+    status = _materialise(status, f"{tables}/status")
 
     quarantine = raw_zone.quarantine_of(elements)
     quarantine.write.parquet(f"{stg_root.rstrip('/')}/_quarantine/{run_id}")
@@ -170,12 +183,12 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     fmt = avro_format(spark)
     sink.write_avro_pages(records, f"{run}/avro", fmt, schema_json(schema), fields)
     pages = _materialise(good.groupBy(*DAY, "stem").agg(
-        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records")), f"{run}/pages")
+        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records")), f"{tables}/pages")
     # Pages holding [] get a header-only Avro file; it is made only when one exists.
     empty_file = None
     if pages.filter(~F.col("has_records")).limit(1).collect():
         empty_file = _header_only_avro(spark, f"{run}/empty", fmt, schema)
-    sink.place_avro_pages(pages, f"{run}/avro", f"{run}/days", empty_file).write.parquet(f"{run}/placed")
+    sink.place_avro_pages(pages, f"{run}/avro", f"{run}/days", empty_file).write.parquet(f"{tables}/placed")
 
     to_publish = status.filter(F.col("success") | F.lit(clear_invalid)).select(*DAY)
     sink.prepare_days(to_publish, f"{run}/days", zones.STG)
@@ -185,7 +198,9 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
         F.when(F.col("success"), F.col("files")).otherwise(F.lit(0)).cast("int").alias("files_converted"),
         F.when(F.col("success"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("staged_records"),
         zones.day_dir_col(stg_root, zones.STG).alias("output_dir"))
-    return _materialise(summary, f"{run}/summary")
+    result = _materialise(summary, f"{tables}/summary")
+    storage.delete_dir(run)  # this run's Avro part folders and staging days, emptied by the moves
+    return result
 
 
 def _header_only_avro(spark: SparkSession, path: str, fmt: str, schema: dict) -> str:

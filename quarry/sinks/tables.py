@@ -46,5 +46,4 @@ def upsert_table(spark: SparkSession, path: str, ddl: str, updates: DataFrame, k
     current = read_table(spark, path, ddl)
     merged = upsert_by_key(current, updates, keys, check_unique=False)
     staging = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(staging)
-    storage.replace_dir(staging, path)
+    storage.write_then_replace(lambda target: merged.write.mode("errorifexists").parquet(target), staging, path)

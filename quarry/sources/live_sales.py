@@ -9,8 +9,8 @@ request stops at the first page that ends paging, so no page beyond it is
 ever requested.
 
 The credential is read on the executors from an environment variable whose
-*name* is passed in; the token itself never appears in a plan, a closure or a
-log. Every request has a timeout; a failed request is recorded as a missing
+*name* is passed in (set it with ``spark.executorEnv.<name>``); the token
+itself never appears in a plan, a closure or a log. Every request has a timeout; a failed request is recorded as a missing
 response (status null), which ends paging for that day.
 """
 
@@ -97,16 +97,13 @@ def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_E
 def live_extract(spark: SparkSession, requests: DataFrame, base_url: str, raw_root: str,
                  token_env: str = TOKEN_ENV, timeout: float = 30.0, fetcher: str | None = None) -> DataFrame:
     """Fetch every request once, keep the responses, then run the raw extraction over them."""
-    import uuid
-
     from quarry.plans.sales import extract_sales
-    from quarry.session import apply_runtime_settings
-    from quarry.sources import zones
+    from quarry.session import apply_runtime_settings, work_dir
 
     token = os.environ.get(token_env)
     if not token:
         raise ValueError(f"missing service token: set {token_env}")
     apply_runtime_settings(spark)
-    path = f"{zones.work_dir(raw_root, uuid.uuid4().hex[:16])}/responses"
+    path = f"{work_dir(spark, 'fetch')}/responses"
     fetch_responses(requests, base_url, token_env, timeout, fetcher).write.parquet(path)
     return extract_sales(spark, spark.read.parquet(path), raw_root, token, requests)

@@ -17,7 +17,6 @@ from quarry.functions.records import failure_reason, field_value
 from quarry.sources import zones
 from quarry.sources.avro import SALE_SCHEMA, fields_of
 
-FILE_COLUMNS = ["store_id", "sale_date", "file_name", "text"]
 # Use explicit store and day lists in the listing glob up to this many values each.
 _GLOB_LIST_LIMIT = 512
 

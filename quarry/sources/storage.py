@@ -101,6 +101,20 @@ def delete_dir(uri: str) -> None:
         fs.delete_dir(path)
 
 
+def write_then_replace(write, staging_uri: str, target_uri: str) -> None:
+    """Run ``write(staging_uri)``, then publish it as ``target_uri``.
+
+    When the write fails, the target is untouched and the partial staging
+    folder (made by this call) is removed before the error propagates.
+    """
+    try:
+        write(staging_uri)
+    except BaseException:
+        delete_dir(staging_uri)
+        raise
+    replace_dir(staging_uri, target_uri)
+
+
 def replace_dir(new_uri: str, target_uri: str) -> None:
     """Publish the finished folder ``new_uri`` as ``target_uri``.
 

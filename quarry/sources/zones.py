@@ -3,8 +3,8 @@
 ``<root>/store_<store_id>/raw/sales/<sale_date>/sales_<sale_date>_<page>.json``
 ``<root>/store_<store_id>/stg/sales/<sale_date>/sales_<sale_date>_<page>.avro``
 
-Work in progress lives under ``<root>/_work``; the leading underscore keeps it
-out of every Spark file listing.
+Files in progress live under ``<root>/_work-<run>``, removed when the run
+ends; the leading underscore keeps them out of every Spark file listing.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def path_parts(path: Column, zone: str) -> dict[str, Column]:
 
 
 def work_dir(root: str, run_id: str) -> str:
-    return f"{root.rstrip('/')}/_work/{run_id}"
+    """A run's own staging folder inside the zone root (same file system, so renames are cheap)."""
+    return f"{root.rstrip('/')}/_work-{run_id}"
 
 
 def check_roots(raw_root: str | None, stg_root: str | None) -> None:

@@ -22,6 +22,8 @@ CASES = [
     (r.late_rentals, r.LATE_RENTALS_SQL, True),
     (r.rental_integrity_check, r.RENTAL_INTEGRITY_CHECK_SQL, False),
     (r.rental_load_check, r.RENTAL_LOAD_CHECK_SQL, False),
+    (r.rental_duration_by_category, r.RENTAL_DURATION_BY_CATEGORY_SQL, False),
+    (r.store_inventory_utilisation, r.STORE_INVENTORY_UTILISATION_SQL, False),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (p.monthly_revenue, p.MONTHLY_REVENUE_SQL, False),
     (p.store_monthly_revenue, p.STORE_MONTHLY_REVENUE_SQL, False),
     (p.renter_spend, p.RENTER_SPEND_SQL, False),
+    (p.late_fee_revenue, p.LATE_FEE_REVENUE_SQL, False),
     (s.film_term_search, s.FILM_TERM_SEARCH_SQL, False),
     (s.film_fulltext_index, s.FILM_FULLTEXT_INDEX_SQL, False),
     (s.document_term_search, s.DOCUMENT_TERM_SEARCH_SQL, False),

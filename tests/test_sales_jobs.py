@@ -256,3 +256,33 @@ def test_raw_read_keeps_positions_and_drops_wrong_types(spark, scratch_dir):
     assert got == [(1, "2022-08-09", "sales_2022-08-09_1.json", 1, "A", "d", "p", None),
                    (1, "2022-08-09", "sales_2022-08-09_1.json", 2, None, None, None, None),
                    (1, "2022-08-09", "sales_2022-08-09_2.json", 0, None, None, None, None)]
+
+
+def test_extract_can_fail_on_error_pages_before_writing(spark, scratch_dir):
+    resp = service(spark, [(1, "2022-08-09", 1, 200, page(BASIC)), (1, "2022-08-09", 2, 503, None)])
+    with pytest.raises(RuntimeError, match="status_503"):
+        sales.extract_sales(spark, resp, scratch_dir, TOKEN, on_error="fail")
+    assert storage.list_files(scratch_dir, recursive=True) == []
+
+
+def test_page_sink_writes_only_page_files(spark, scratch_dir):
+    pages = spark.createDataFrame([(1, "2022-08-09", 1, page(BASIC)), (1, "2022-08-09", 2, '{"a": [1]}'),
+                                   (3, "2022-08-10", 1, page(BASIC, indent=4))],
+                                  "store_id bigint, sale_date string, page int, payload string")
+    got = sorted(map(tuple, sales.json_page_sink(spark, pages, scratch_dir).collect()))
+    assert got == [(1, "2022-08-09", "sales_2022-08-09_1.json", 2), (1, "2022-08-09", "sales_2022-08-09_2.json", None),
+                   (3, "2022-08-10", "sales_2022-08-10_1.json", 2)]
+    files = [p[len(scratch_dir):] for p in storage.list_files(scratch_dir, recursive=True)]
+    assert sorted(files) == ["/store_1/raw/sales/2022-08-09/sales_2022-08-09_1.json",
+                             "/store_1/raw/sales/2022-08-09/sales_2022-08-09_2.json",
+                             "/store_3/raw/sales/2022-08-10/sales_2022-08-10_1.json"]
+
+
+def test_live_fetch_pages_until_the_stop(spark, scratch_dir, monkeypatch):
+    from quarry.sources.live_sales import fetch_responses
+    # Executors see variables set as spark.executorEnv.*, which the context keeps in `environment`.
+    monkeypatch.setitem(spark.sparkContext.environment, "SALES_API_TOKEN", TOKEN)
+    requests = spark.createDataFrame([(1, "2022-08-09"), (2, "2022-08-09")], "store_id bigint, sale_date string")
+    got = fetch_responses(requests, "http://service.invalid", fetcher="tests.fake_service:fetch").collect()
+    assert sorted((r["store_id"], r["page"], r["status"]) for r in got) == [
+        (1, 1, 200), (1, 2, 200), (1, 3, 200), (2, 1, 503)]

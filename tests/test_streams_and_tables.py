@@ -138,3 +138,12 @@ def test_monthly_partitions_prune_and_restate(spark, tmp_path):
     with pytest.raises(ValueError):
         payments.replace_month(spark, table, "2022_03", pay)  # rows of other months: refused, nothing changed
     assert {r["month"]: r["payments"] for r in payments.partition_summary(spark, table).collect()} == after
+
+    from pyspark.sql import functions as F
+    failing = march.withColumn("amount", F.when(F.col("payment_id") > 0, F.raise_error("write failed"))
+                               .otherwise(F.col("amount")).cast("decimal(12,2)"))
+    with pytest.raises(Exception, match="write failed"):
+        payments.replace_month(spark, table, "2022_03", failing)
+    assert {r["month"]: r["payments"] for r in payments.partition_summary(spark, table).collect()} == after
+    from quarry.sources import storage
+    assert not [p for p in storage.list_files(table, recursive=True) if "_staging-" in p]
