@@ -90,14 +90,16 @@ def replace_month(spark: SparkSession, table_path: str, month: str, rows: DataFr
     The new rows are written to a hidden staging folder inside the table and
     swapped in for ``month=<month>``; a failed write leaves the old partition
     in place, other months are never touched, and an empty ``rows`` leaves an
-    empty month.
+    empty month. The replaced partition is kept in a hidden ``_replaced-``
+    folder of the table, which partition discovery skips.
     """
     outside = rows.filter(month_key(F.col("payment_date")) != F.lit(month)).limit(1).collect()
     if outside:
         raise ValueError(f"row outside month {month}: {outside[0]}")
     staging = storage.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
     storage.write_then_replace(lambda path: rows.select(*PAYMENT_COLUMNS).write.mode("errorifexists").parquet(path),
-                               staging, storage.join(table_path, f"month={month}"))
+                               staging, storage.join(table_path, f"month={month}"),
+                               storage.join(table_path, f"_replaced-{uuid.uuid4().hex[:12]}", f"month={month}"))
 
 
 def partition_summary(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:

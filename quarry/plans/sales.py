@@ -82,12 +82,11 @@ def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, toke
     apply_runtime_settings(spark)
     if requests is None:
         requests = sales_service.all_requests(responses)
-    requests = requests.select(*DAY).distinct()
-    _check_requests(requests)
-
     tables = work_dir(spark, "extract")
-    files = zones.work_dir(raw_root, _run_id())
-    requests = _materialise(requests, f"{tables}/requests")
+    run_id = _run_id()
+    files = zones.work_dir(raw_root, run_id)
+    requests = _materialise(requests.select(*DAY).distinct(), f"{tables}/requests")
+    _check_requests(requests)
     saved, stops = sales_service.scan(responses, requests)
     stops = _materialise(stops, f"{tables}/stops")
     if on_error == "fail":
@@ -97,8 +96,8 @@ def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, toke
             raise RuntimeError(f"paging of store {b['store_id']} on {b['sale_date']} stopped at page "
                                f"{b['stop_page']}: {b['stop_reason']}")
     sink.write_page_files(saved, f"{files}/pages").write.parquet(f"{tables}/written")
-    sink.prepare_days(requests, f"{files}/pages", zones.RAW)
-    published = sink.publish_days(requests, f"{files}/pages", raw_root, zones.RAW)
+    published = sink.publish_days(stops.withColumnRenamed("pages_saved", "files"), f"{files}/pages",
+                                  raw_root, zones.RAW, run_id)
     summary = stops.join(published, DAY).select(
         *DAY, F.lit(True).alias("success"),
         F.when(F.col("pages_saved") == 0, F.lit("No data found"))
@@ -119,12 +118,12 @@ def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
     """
     apply_runtime_settings(spark)
     tables = work_dir(spark, "pages")
-    files = zones.work_dir(root, _run_id())
+    run_id = _run_id()
+    files = zones.work_dir(root, run_id)
     pages = _materialise(pages.select(*DAY, "page", "payload"), f"{tables}/input")
     sink.write_page_files(pages, f"{files}/pages").write.parquet(f"{tables}/written")
-    days = _materialise(pages.select(*DAY).distinct(), f"{tables}/days")
-    sink.prepare_days(days, f"{files}/pages", zones.RAW)
-    sink.publish_days(days, f"{files}/pages", root, zones.RAW).write.parquet(f"{tables}/published")
+    days = pages.groupBy(*DAY).agg(F.count(F.lit(1)).alias("files"))
+    sink.publish_days(days, f"{files}/pages", root, zones.RAW, run_id).write.parquet(f"{tables}/published")
     storage.delete_dir(files)  # this run's staging folders, emptied by the swaps
     elements = F.array_size(J.array_elements(J.parse(F.col("payload")))).cast("int")
     return pages.select(*DAY, zones.page_file_col("json").alias("file_name"), elements.alias("elements"))
@@ -143,9 +142,10 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     An invalid day stages nothing and keeps its earlier staged files (or,
     with ``clear_invalid``, is published empty). A day without pages
     publishes an empty folder and succeeds. ``days`` lists the (store, day)
-    folders to stage; by default every day with at least one ``.json`` file. Failing elements are written to
-    ``<stg_root>/_quarantine/<run>``. Returns one row per day: ``store_id,
-    sale_date, success, files_converted, staged_records, output_dir``.
+    folders to stage; by default every day with at least one ``.json``
+    file. Failing elements are written to ``<stg_root>/_quarantine/<run>``.
+    Returns one row per day: ``store_id, sale_date, success,
+    files_converted, staged_records, output_dir``.
     """
     zones.check_roots(raw_root, stg_root)
     apply_runtime_settings(spark)
@@ -160,17 +160,15 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
         raw_zone.checked_elements(files, schema).withColumn("stem", raw_zone.file_stem(F.col("file_name"))),
         f"{tables}/elements")
     if days is None:
-        days = elements.select(*DAY).distinct()
-    days = _materialise(days.select(*DAY).distinct(), f"{tables}/days")
-
+        days = elements.select(*DAY)
     per_day = elements.groupBy(*DAY).agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failures"),
-        F.count(F.when(F.col("position") > 0, 1)).alias("records"))
-    status = (days.join(per_day, DAY, "left")
-              .select(*DAY, F.coalesce("files", F.lit(0)).alias("files"),
-                      F.coalesce("failures", F.lit(0)).alias("failures"),
-                      F.coalesce("records", F.lit(0)).alias("records"))
+        F.count(F.when(F.col("position") > 0, 1)).alias("records"),
+        F.count(F.when(F.col("position").isNull(), 1)).alias("empty_files"))
+    status = (days.select(*DAY).distinct().join(per_day, DAY, "left")
+              .select(*DAY, *[F.coalesce(c, F.lit(0)).alias(c)
+                              for c in ("files", "failures", "records", "empty_files")])
               .withColumn("success", F.col("failures") == 0))
     status = _materialise(status, f"{tables}/status")
 
@@ -182,17 +180,17 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     records = good.filter(F.col("position") > 0)
     fmt = avro_format(spark)
     sink.write_avro_pages(records, f"{run}/avro", fmt, schema_json(schema), fields)
-    pages = _materialise(good.groupBy(*DAY, "stem").agg(
-        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records")), f"{tables}/pages")
-    # Pages holding [] get a header-only Avro file; it is made only when one exists.
+    pages = good.groupBy(*DAY, "stem").agg(
+        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records"))
+    # Pages holding [] get a header-only Avro file; it is made only when a staged day has one.
     empty_file = None
-    if pages.filter(~F.col("has_records")).limit(1).collect():
+    if status.filter(F.col("success") & (F.col("empty_files") > 0)).limit(1).collect():
         empty_file = _header_only_avro(spark, f"{run}/empty", fmt, schema)
     sink.place_avro_pages(pages, f"{run}/avro", f"{run}/days", empty_file).write.parquet(f"{tables}/placed")
 
-    to_publish = status.filter(F.col("success") | F.lit(clear_invalid)).select(*DAY)
-    sink.prepare_days(to_publish, f"{run}/days", zones.STG)
-    published = sink.publish_days(to_publish, f"{run}/days", stg_root, zones.STG)
+    to_publish = status.filter(F.col("success") | F.lit(clear_invalid)).select(
+        *DAY, F.when(F.col("success"), F.col("files")).otherwise(F.lit(0)).alias("files"))
+    published = sink.publish_days(to_publish, f"{run}/days", stg_root, zones.STG, run_id)
     summary = status.join(published, DAY, "left").select(
         *DAY, "success",
         F.when(F.col("success"), F.col("files")).otherwise(F.lit(0)).cast("int").alias("files_converted"),

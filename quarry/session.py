@@ -27,6 +27,11 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (every ride id seen, one running total per driver) lives
+    # in RocksDB off the JVM heap, with changelog checkpoints per micro-batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Runtime SQL settings the jobs need on a session they did not build.

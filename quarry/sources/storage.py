@@ -95,14 +95,14 @@ def copy_file(src: str, dst: str) -> None:
 
 
 def delete_dir(uri: str) -> None:
-    """Delete a folder this run created (staging or a replaced copy)."""
+    """Delete a folder the calling run created itself (its staging folders)."""
     fs, path = resolve(uri)
     if fs.get_file_info(path).type != pafs.FileType.NotFound:
         fs.delete_dir(path)
 
 
-def write_then_replace(write, staging_uri: str, target_uri: str) -> None:
-    """Run ``write(staging_uri)``, then publish it as ``target_uri``.
+def write_then_replace(write, staging_uri: str, target_uri: str, aside_uri: str | None = None) -> None:
+    """Run ``write(staging_uri)``, then publish it as ``target_uri`` (see :func:`replace_dir`).
 
     When the write fails, the target is untouched and the partial staging
     folder (made by this call) is removed before the error propagates.
@@ -112,25 +112,31 @@ def write_then_replace(write, staging_uri: str, target_uri: str) -> None:
     except BaseException:
         delete_dir(staging_uri)
         raise
-    replace_dir(staging_uri, target_uri)
+    replace_dir(staging_uri, target_uri, aside_uri)
 
 
-def replace_dir(new_uri: str, target_uri: str) -> None:
+def replace_dir(new_uri: str, target_uri: str, aside_uri: str | None = None) -> None:
     """Publish the finished folder ``new_uri`` as ``target_uri``.
 
-    The old target is first renamed aside (to a hidden ``_replaced-`` name
-    that file listings skip), then the new folder renamed into place, then
-    the old copy deleted. On a file system with atomic renames a reader sees
-    either the old or the new folder; a failure before the first rename
-    leaves the old folder untouched. One writer per target is assumed.
+    The current target, if any, is first renamed to ``aside_uri`` (default: a
+    hidden ``_replaced-`` sibling that file listings skip), then the new
+    folder is renamed into place. On a file system with atomic renames a
+    reader sees either the old or the new folder; a failure before the first
+    rename leaves the old folder untouched. The replaced folder is kept, not
+    deleted: removing earlier data is left to the owner's retention policy.
+    One writer per target is assumed.
     """
     fs, target = resolve(target_uri)
     _, new = resolve(new_uri)
     parent, base = posixpath.split(target.rstrip("/"))
-    aside = posixpath.join(parent, f"_replaced-{base}-{uuid.uuid4().hex[:12]}")
+    if aside_uri is None:
+        aside = posixpath.join(parent, f"_replaced-{base}-{uuid.uuid4().hex[:12]}")
+    else:
+        _, aside = resolve(aside_uri)
     had_old = fs.get_file_info(target).type != pafs.FileType.NotFound
     fs.create_dir(parent, recursive=True)
     if had_old:
+        fs.create_dir(posixpath.dirname(aside), recursive=True)
         fs.move(target, aside)
     try:
         fs.move(new, target)
@@ -138,5 +144,3 @@ def replace_dir(new_uri: str, target_uri: str) -> None:
         if had_old:
             fs.move(aside, target)
         raise
-    if had_old:
-        fs.delete_dir(aside)
