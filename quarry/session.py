@@ -34,9 +34,10 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Runtime SQL settings the jobs need on a session they did not build.
+# Runtime SQL settings the jobs need on a session they did not build. (All
+# timestamps the jobs touch are TIMESTAMP_NTZ, so the session time zone of a
+# caller's session does not matter and is left alone.)
 RUNTIME_SETTINGS: dict[str, str] = {
-    "spark.sql.session.timeZone": "UTC",
     # A repeated JSON object key keeps its last value, as JSON readers commonly do.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
