@@ -80,14 +80,15 @@ def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, toke
     if on_error not in ("stop", "fail"):
         raise ValueError("on_error must be 'stop' or 'fail'")
     apply_runtime_settings(spark)
-    if requests is None:
+    derived = requests is None
+    if derived:
         requests = sales_service.all_requests(responses)
     tables = work_dir(spark, "extract")
     run_id = _run_id()
     files = zones.work_dir(raw_root, run_id)
     requests = _materialise(requests.select(*DAY).distinct(), f"{tables}/requests")
     _check_requests(requests)
-    saved, stops = sales_service.scan(responses, requests)
+    saved, stops = sales_service.scan(responses, requests, restrict_responses=not derived)
     stops = _materialise(stops, f"{tables}/stops")
     if on_error == "fail":
         broken = stops.filter(F.col("stop_reason") != "empty").limit(1).collect()

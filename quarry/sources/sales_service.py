@@ -88,16 +88,20 @@ def restrict(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return responses.join(requests.select(*DAY), DAY, "left_semi")
 
 
-def scan(responses: DataFrame, requests: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def scan(responses: DataFrame, requests: DataFrame | None = None,
+         restrict_responses: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(saved_pages, stops)`` for ``requests`` (default: all stores × all days).
 
     ``saved_pages``: ``store_id, sale_date, page, payload`` for every page
-    before its request's stop page. ``stops``: one row per request.
+    before its request's stop page. ``stops``: one row per request. Pass
+    ``restrict_responses=False`` when ``requests`` cover every response
+    (as the default requests do), which saves a join over the page bodies.
     """
     if requests is None:
         requests = all_requests(responses)
-    pages = (restrict(responses, requests).select(*RESPONSE_COLUMNS)
-             .dropDuplicates(["store_id", "sale_date", "page"]))
+        restrict_responses = False
+    candidates = restrict(responses, requests) if restrict_responses else responses
+    pages = candidates.select(*RESPONSE_COLUMNS).dropDuplicates(["store_id", "sale_date", "page"])
     stops = stop_points(classify_responses(pages), requests)
     # Every page below its request's stop page is usable by construction: no second parse.
     saved = (pages.join(stops.select(*DAY, "stop_page"), DAY)
@@ -116,10 +120,12 @@ def paginated_scan_of(responses: DataFrame, requests: DataFrame | None = None) -
 
 def page_stop_report_of(responses: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Per request: where and why paging stopped, and how many 200 pages were left behind."""
-    if requests is None:
+    derived = requests is None
+    if derived:
         requests = all_requests(responses)
-    _, stops = scan(responses, requests)
-    later_ok = (restrict(responses, requests).filter(F.col("status") == 200)
+    _, stops = scan(responses, requests, restrict_responses=not derived)
+    served = responses if derived else restrict(responses, requests)
+    later_ok = (served.filter(F.col("status") == 200)
                 .select(*DAY, "page").distinct()
                 .join(stops.select(*DAY, "stop_page"), DAY)
                 .filter(F.col("page") > F.col("stop_page"))
