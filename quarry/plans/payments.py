@@ -53,12 +53,18 @@ def write_monthly_partitions(payment: DataFrame, table_path: str, first: dt.date
                              end: dt.date = END_MONTH) -> None:
     """Write the payments inside ``[first, end)`` to ``table_path``, partitioned by month.
 
-    Each task writes its own rows into the month folders it meets, so a large
-    month is spread over many files and tasks rather than funnelled into one.
-    The table is written beside the target and swapped in when complete.
+    Rows are shuffled on (month, a hash of ``payment_id`` modulo a salt), so
+    every month is spread over several writer tasks (a large month is never
+    funnelled into one) while each task writes one file into one month,
+    instead of every input task writing a small file into every month. The
+    table is written beside the target and swapped in when complete.
     """
-    rows = payment.filter(_in_span(first, end)).select(*PAYMENT_COLUMNS).withColumn(
-        "month", month_key(F.col("payment_date")))
+    months = len(month_keys(first, end))
+    salts = max(1, -(-int(payment.sparkSession.conf.get("spark.sql.shuffle.partitions")) // months))
+    rows = (payment.filter(_in_span(first, end)).select(*PAYMENT_COLUMNS)
+            .withColumn("month", month_key(F.col("payment_date")))
+            .repartition(months * salts, "month", F.pmod(F.xxhash64("payment_id"), F.lit(salts)))
+            .sortWithinPartitions("month"))
     staging = f"{table_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     storage.write_then_replace(lambda path: rows.write.mode("errorifexists").partitionBy("month").parquet(path),
                                staging, table_path)
