@@ -96,7 +96,7 @@ def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, toke
             b = broken[0]
             raise RuntimeError(f"paging of store {b['store_id']} on {b['sale_date']} stopped at page "
                                f"{b['stop_page']}: {b['stop_reason']}")
-    sink.write_page_files(saved, f"{files}/pages").write.parquet(f"{tables}/written")
+    sink.write_page_files(saved, f"{files}/pages", spread=False).write.parquet(f"{tables}/written")
     published = sink.publish_days(stops.withColumnRenamed("pages_saved", "files"), f"{files}/pages",
                                   raw_root, zones.RAW, run_id)
     summary = stops.join(published, DAY).select(

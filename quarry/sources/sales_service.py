@@ -101,7 +101,12 @@ def scan(responses: DataFrame, requests: DataFrame | None = None,
         requests = all_requests(responses)
         restrict_responses = False
     candidates = restrict(responses, requests) if restrict_responses else responses
-    pages = candidates.select(*RESPONSE_COLUMNS).dropDuplicates(["store_id", "sale_date", "page"])
+    # One shuffle of the bodies, with an explicit partition count: it serves the
+    # de-duplication and is kept (not merged by adaptive execution) for the
+    # per-page file writers downstream.
+    n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = (candidates.select(*RESPONSE_COLUMNS).repartition(n, "store_id", "sale_date", "page")
+             .dropDuplicates(["store_id", "sale_date", "page"]))
     stops = stop_points(classify_responses(pages), requests)
     # Every page below its request's stop page is usable by construction: no second parse.
     saved = (pages.join(stops.select(*DAY, "stop_page"), DAY)
