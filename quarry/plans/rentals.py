@@ -518,7 +518,7 @@ def store_inventory_utilisation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 STORE_INVENTORY_UTILISATION_SQL = """
-SELECT i.store_id, count(*) AS copies, count(r.n) AS rented_copies, coalesce(sum(r.n), 0) AS rentals,
+SELECT i.store_id, count(*) AS copies, count(r.n) AS rented_copies, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS rentals,
        count(r.n) / count(*) AS utilisation
 FROM inventory i LEFT JOIN (SELECT inventory_id, count(*) AS n FROM rental GROUP BY 1) r USING (inventory_id)
 GROUP BY 1

@@ -295,18 +295,18 @@ FROM saved WHERE jt <> 'ARRAY'
 """
 
 SALES_DAILY_REVENUE_SQL = _STAGED_WITH + """
-SELECT store_id, purchase_date, count(*) AS records, sum(CAST(price AS BIGINT)) AS revenue
+SELECT store_id, purchase_date, count(*) AS records, CAST(sum(price) AS BIGINT) AS revenue
 FROM staged GROUP BY 1, 2
 """
 
 SALES_TOP_PRODUCTS_SQL = _STAGED_WITH + """
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product) AS INT) AS rank, product, revenue, records
-FROM (SELECT product, sum(CAST(price AS BIGINT)) AS revenue, count(*) AS records FROM staged GROUP BY 1) p
+FROM (SELECT product, CAST(sum(price) AS BIGINT) AS revenue, count(*) AS records FROM staged GROUP BY 1) p
 ORDER BY revenue DESC, product LIMIT 10
 """
 
 SALES_CLIENT_SPEND_SQL = _STAGED_WITH + """
-SELECT client, count(*) AS purchases, sum(CAST(price AS BIGINT)) AS spend, count(DISTINCT store_id) AS stores
+SELECT client, count(*) AS purchases, CAST(sum(price) AS BIGINT) AS spend, count(DISTINCT store_id) AS stores
 FROM staged GROUP BY 1
 """
 
