@@ -1,0 +1 @@
+"""The jobs: rentals, search, payments, rides, sales and documents."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: driver statistics, distinct rides and sales staging."""
