@@ -40,3 +40,25 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, query):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("terms", [["red"], ["RED", "Widget"], ["the", "a"], ["ça"], ["2"], ["nosuchword"]])
+def test_fulltext_index_agrees_with_term_search(spark, sf001, terms):
+    direct = sorted(r["film_id"] for r in search.film_term_search(spark, sf001, terms).collect())
+    index = search.film_fulltext_index(spark, sf001)
+    via_index = sorted(r["film_id"] for r in search.search_fulltext(index, terms).collect())
+    assert direct == via_index
+
+
+def test_term_search_matches_whole_tokens_only(spark):
+    # Made-up film rows for the test.
+    films = spark.createDataFrame(
+        [(1, "RED WIDGET", None), (2, "REDDISH WIDGETS", "no"), (3, "Blue", "a red-widget, really"),
+         (4, "Ünïcode", "Widget rot"), (5, "x", None)],
+        "film_id bigint, title string, description string")
+    got = sorted(r["film_id"] for r in search.search_terms(films, ["title", "description"], ["red", "widget"])
+                 .collect())
+    assert got == [1, 3]
+    index = {r["film_id"]: r["fulltext"] for r in search.film_fulltext_index_of(films).collect()}
+    assert index[3] == ["a", "blue", "really", "red", "widget"] and index[5] == ["x"]
+    assert index[4] == ["rot", "widget", "ünïcode"]
