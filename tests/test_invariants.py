@@ -62,3 +62,15 @@ def test_term_search_matches_whole_tokens_only(spark):
     index = {r["film_id"]: r["fulltext"] for r in search.film_fulltext_index_of(films).collect()}
     assert index[3] == ["a", "blue", "really", "red", "widget"] and index[5] == ["x"]
     assert index[4] == ["rot", "widget", "ünïcode"]
+
+
+def test_dense_ids_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.identity import assign_dense_ids
+    rows = [(0 if i % 3 == 0 else i, f"v{i}") for i in range(3000)]  # a third of the rows share key 0
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    numbered = assign_dense_ids(df, [F.col("k").asc(), F.col("v").asc()], start=101, num_partitions=7)
+    got = [(r["id"], r["k"], r["v"]) for r in numbered.orderBy("id").collect()]
+    assert [g[0] for g in got] == list(range(101, 3101))
+    assert [(g[1], g[2]) for g in got] == sorted(rows)
