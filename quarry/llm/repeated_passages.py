@@ -155,6 +155,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     return kept.mapInArrow(cut, schema)
 
 
+def clean_documents(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` without repeated passages; a document that loses all its words goes.
+
+    ``n_chars`` follows the text where there is such a column.
+    """
+    cleaned = remove_repeated_passages(docs, size).where("n_removed = 0 OR n_removed < n_words")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
+
+
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those removed as repeated, and a checksum of the words kept."""
     cleaned = remove_repeated_passages(TableSet(spark, root).documents.select("doc_id", "text"))

@@ -92,9 +92,9 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return span_hashes(_BYTE_CODES[self.data], self.start, self.end)
+    def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of the given spans of bytes."""
+        return span_hashes(_BYTE_CODES[self.data], self.start if start is None else start, self.end if end is None else end)
 
     def window_starts(self, n: int) -> np.ndarray:
         """The words that begin ``n`` consecutive words of one text."""
