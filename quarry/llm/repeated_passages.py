@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import Words, span_hashes, text_chunks
@@ -32,6 +32,11 @@ SKETCH_BITS = 27
 BITMAP_BITS = 32768
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart texts that share an id; four bytes, as it goes with every window."""
+    return F.hash(text)
+
+
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` consecutive values."""
     span = 1
@@ -98,7 +103,7 @@ def suspected_windows(docs: DataFrame, size: int) -> DataFrame:
                 ["doc_id", "text_key", "start", "hash"])
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text_key", "text").mapInArrow(
-        select, "doc_id long, text_key long, start int, hash long")
+        select, "doc_id long, text_key int, start int, hash long")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -112,16 +117,16 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     spark = docs.sparkSession
     apply_runtime_settings(spark)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                        F.xxhash64("text").alias("text_key"))
+                        text_key(F.col("text")).alias("text_key"))
     path = work_dir(spark, "windows")
     suspected_windows(keyed, size).write.parquet(path)
     found = spark.read.parquet(path)
-    earliest = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    starts = (found.join(earliest.select("hash", "low"), "hash").where("doc_id > low")
+    earliest = found.groupBy("hash").agg(F.min("doc_id").alias("low"))
+    starts = (found.join(earliest, "hash").where("doc_id > low")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("_starts"))
               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_starts"))
     rows = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    joined = rows.join(starts, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left").drop(
+    joined = rows.join(starts, (F.col("doc_id") == F.col("_id")) & (text_key(F.col("text")) == F.col("_key")), "left").drop(
         "_id", "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 def powers(n: int, cache: dict = {}) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base and of its inverse modulo 2**64, ``n`` of each at least."""
-    if len(cache.get("up", ())) < n:
+    if len(cache.get("up", ())) < max(n, 1):
         size = max(n, CHUNK_BYTES + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
