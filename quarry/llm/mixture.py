@@ -132,10 +132,14 @@ def mix_documents(docs: DataFrame, weigh=cyclic_weights, block_words: int = BLOC
     rows = docs.withColumn("_row", nth)
     joined = rows.join(copies, rows.doc_id.eqNullSafe(copies._id) & (F.xxhash64(rows.text) == copies._key)
                        & (rows._row == copies._nth))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    joined = joined.withColumn("_words", F.when(F.size(words) > F.col("_taken"), words))
-    part = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice("_words", (p["skip"] + 1).cast("int"), p["words"].cast("int")))), " ")
-    mixed = joined.withColumn("text", F.coalesce(part, "text"))
+
+    def part(words: Column) -> Column:
+        pieces = F.transform("_pieces", lambda p: F.slice(words, (p["skip"] + 1).cast("int"), p["words"].cast("int")))
+        return F.when(F.size(words) > F.col("_taken"), F.array_join(F.flatten(pieces), " "))
+
+    # As a lambda's argument the words are found once a row; a column would be put into the inner lambda.
+    parts = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), part)
+    mixed = joined.withColumn("text", F.coalesce(parts[0], "text"))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)
