@@ -17,10 +17,11 @@ def format_iso_local(ts: Column) -> Column:
 
     This is the layout of Python's ``datetime.isoformat()``.
     """
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None)).when(micros == "000000", base).otherwise(
-        F.concat(base, F.lit("."), micros))
+    # The cast ignores the session's time zone, in which a formatted time may not exist.
+    text = F.regexp_replace(ts.cast("string"), " ", "T")
+    fraction = F.regexp_extract(text, r"\.(\d+)$", 1)
+    return F.when(fraction == "", text).otherwise(
+        F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def plus_days(ts: Column, days: int) -> Column:

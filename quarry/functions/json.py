@@ -19,8 +19,14 @@ _INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """The JSON text as a VARIANT; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON text as a VARIANT; null when the text is null or not valid JSON.
+
+    Spark's parser stops after the first value. Text after it breaks either an
+    object or an array built around the whole, so both must parse.
+    """
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -40,10 +46,9 @@ def is_string(v: Column) -> Column:
     return json_type(v) == "STRING"
 
 
-def is_integral(v: Column) -> Column:
-    """Whole-number JSON value by type (``1``, ``1.0`` and big integers alike)."""
+def is_number(v: Column) -> Column:
     t = json_type(v)
-    return t.isin(*_INTEGRAL_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+    return t.isin(*_INTEGRAL_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
 def is_integer_text(text: Column) -> Column:

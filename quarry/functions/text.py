@@ -6,7 +6,6 @@ code generation with no Python in the data path.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,11 +26,9 @@ def join_name(first: Column | str, sep: str, last: Column | str) -> Column:
 
 
 def tokens(text: Column | str) -> Column:
-    """Array of the lower-cased tokens of ``text``; empty for null text."""
-    return F.coalesce(
-        F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), F.lit(0)),
-        F.array().cast("array<string>"),
-    )
+    """Array of the tokens of ``text``, each lower-cased after it is cut out; empty for null text."""
+    found = F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), F.lit(0))
+    return F.coalesce(F.transform(found, F.lower), F.array().cast("array<string>"))
 
 
 def token_set(*texts: Column | str) -> Column:
@@ -42,20 +39,15 @@ def token_set(*texts: Column | str) -> Column:
 
 
 def has_term(text: Column | str, term: str) -> Column:
-    """True when the lower-cased ``term`` is a whole token of ``text``.
+    """True when the lower-cased ``term`` is a token of ``text``; never for a term that is not one token.
 
-    A cheap substring test runs first and the word-boundary regex only on
-    the rows that pass it, so most rows never reach the regex engine.
+    A cheap substring test runs first, so most rows are never cut into tokens.
+    It takes both small sigmas as one: which of them ends a word depends on what
+    follows in the text.
     """
     term = term.lower()
-    if not re.fullmatch(r"[^\s]+", term):
-        raise ValueError(f"search term must be one word: {term!r}")
-    lowered = F.lower(_col(text))
-    pattern = f"(?<![{TOKEN_CHARS}]){re.escape(term)}(?![{TOKEN_CHARS}])"
-    return F.coalesce(
-        (F.instr(lowered, term) > 0) & lowered.rlike(pattern),
-        F.lit(False),
-    )
+    lowered = F.translate(F.lower(_col(text)), "ς", "σ")
+    return F.coalesce((F.instr(lowered, term.replace("ς", "σ")) > 0) & F.array_contains(tokens(text), term), F.lit(False))
 
 
 def has_all_terms(texts: Iterable[Column | str], terms: Iterable[str]) -> Column:

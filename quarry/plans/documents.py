@@ -43,11 +43,16 @@ def parse_documents(docs: DataFrame, load_time: str, value_column: str = "data")
     return loaded, rejected
 
 
+def read_documents(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The document table without its batch folders' names; None before the first batch."""
+    if not any(name.startswith("batch=") for name in storage.list_dirs(table_path)):
+        return None
+    return spark.read.parquet(table_path).drop("batch")
+
+
 def current_max_id(spark: SparkSession, table_path: str) -> int:
-    if not storage.exists(table_path) or not any(p.endswith(".parquet") for p in storage.list_files(table_path)):
-        return 0
-    value = spark.read.parquet(table_path).agg(F.max("id")).collect()[0][0]
-    return int(value or 0)
+    table = read_documents(spark, table_path)
+    return 0 if table is None else int(table.agg(F.max("id")).collect()[0][0] or 0)
 
 
 def load_documents(spark: SparkSession, docs: DataFrame, table_path: str, load_time: str,
@@ -56,8 +61,8 @@ def load_documents(spark: SparkSession, docs: DataFrame, table_path: str, load_t
 
     Returns ``(table, rejected)``: the whole table after the load and the
     rejected source rows. Existing rows are never renumbered; new ids start
-    after the current maximum. The appended files are written to a hidden
-    folder first and moved in when complete.
+    after the current maximum. A batch is written to a hidden folder and
+    published by one rename, so a killed load leaves all of it or nothing.
     """
     apply_runtime_settings(spark)
     loaded, rejected = parse_documents(docs, load_time, value_column)
@@ -67,9 +72,5 @@ def load_documents(spark: SparkSession, docs: DataFrame, table_path: str, load_t
     rows = numbered.select("id", "src_id", "last_updated", value_column)
     staging = storage.join(table_path, f"_append-{uuid.uuid4().hex[:12]}")
     rows.write.mode("errorifexists").parquet(staging)
-    for path in storage.list_files(staging):
-        name = path.rsplit("/", 1)[1]
-        if name.endswith(".parquet"):
-            storage.move(path, storage.join(table_path, f"batch{start}-{name}"))
-    storage.delete_dir(staging)
-    return spark.read.parquet(table_path), rejected
+    storage.move(staging, storage.join(table_path, f"batch={start}-{uuid.uuid4().hex[:12]}"))
+    return read_documents(spark, table_path), rejected

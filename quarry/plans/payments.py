@@ -20,6 +20,8 @@ from quarry.sources import storage
 from quarry.tables import TableSet
 
 MONEY = "decimal(22,2)"
+PAYMENT_DDL = ("payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount decimal(12,2), "
+               "payment_date timestamp_ntz")
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date"]
 
 # The table's partitions: the seven months January to July 2022.
@@ -70,6 +72,11 @@ def write_monthly_partitions(payment: DataFrame, table_path: str, first: dt.date
                                staging, table_path)
 
 
+def stored_payments(spark: SparkSession, table_path: str) -> DataFrame:
+    """The partitioned table with its ``month``; no rows when no payment is stored."""
+    return spark.read.schema(f"{PAYMENT_DDL}, month string").parquet(storage.current_dir(table_path))
+
+
 def payments_outside_partitions_of(payment: DataFrame, first: dt.date = FIRST_MONTH,
                                    end: dt.date = END_MONTH) -> DataFrame:
     """Payments whose date falls outside ``[first, end)``, all columns unchanged."""
@@ -83,7 +90,7 @@ def read_payments_in_range(spark: SparkSession, table_path: str, start: str, end
     """
     start_ts = dt.datetime.fromisoformat(start)
     last_ts = dt.datetime.fromisoformat(end) - dt.timedelta(microseconds=1)
-    table = spark.read.parquet(table_path)
+    table = stored_payments(spark, table_path)
     return (table.filter((F.col("month") >= start_ts.strftime("%Y_%m")) & (F.col("month") <= last_ts.strftime("%Y_%m")))
             .filter((F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
                     & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
@@ -111,7 +118,7 @@ def replace_month(spark: SparkSession, table_path: str, month: str, rows: DataFr
 def partition_summary(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:
     """One row per partition month: rows stored and their total amount (0 for an empty month)."""
     months = months or month_keys()
-    stored = (spark.read.parquet(table_path)
+    stored = (stored_payments(spark, table_path)
               .groupBy("month").agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
     spine = spark.createDataFrame([(m,) for m in months], "month string")
     return (spine.join(stored, "month", "left")

@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
@@ -29,6 +29,8 @@ from quarry.sources import raw_zone, sales_service, storage, zones
 from quarry.sources.avro import SALE_SCHEMA, avro_format, fields_of, schema_json, spark_schema_ddl
 
 DAY = ["store_id", "sale_date"]
+LOG_DDL = ("store_id bigint, sale_date string, pages_saved int, stage_success boolean, files_converted int, "
+           "staged_records bigint")
 
 
 def _run_id() -> str:
@@ -36,16 +38,9 @@ def _run_id() -> str:
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a read of it (cuts lineage, no recompute).
-
-    At most ``spark.sql.shuffle.partitions`` files are written (sized for the
-    cluster), so inputs made of many small page files do not turn into as
-    many tiny tasks in every later read.
-    """
-    spark = df.sparkSession
-    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.coalesce(target).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` once as Parquet and return a read of it (cuts lineage, no recompute)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _check_requests(requests: DataFrame) -> None:
@@ -143,8 +138,7 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     An invalid day stages nothing and keeps its earlier staged files (or,
     with ``clear_invalid``, is published empty). A day without pages
     publishes an empty folder and succeeds. ``days`` lists the (store, day)
-    folders to stage; by default every day with at least one ``.json``
-    file. Failing elements are written to ``<stg_root>/_quarantine/<run>``.
+    folders to stage; by default every day folder of the raw zone. Failing elements are written to ``<stg_root>/_quarantine/<run>``.
     Returns one row per day: ``store_id, sale_date, success,
     files_converted, staged_records, output_dir``.
     """
@@ -157,11 +151,11 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     run = zones.work_dir(stg_root, run_id)
 
     files = raw_zone.read_raw_files(spark, raw_root, days)
+    if days is None:
+        days = raw_zone.day_folders(spark, raw_root)
     elements = _materialise(
         raw_zone.checked_elements(files, schema).withColumn("stem", raw_zone.file_stem(F.col("file_name"))),
         f"{tables}/elements")
-    if days is None:
-        days = elements.select(*DAY)
     per_day = elements.groupBy(*DAY).agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failures"),
@@ -233,7 +227,7 @@ def read_staged(spark: SparkSession, stg_root: str, schema: dict | None = None,
         for pdf in batches:
             bad = []
             for path in pdf["path"]:
-                found = writer_schema(storage.read_bytes(path, 65536))
+                found = writer_schema(storage.read_bytes(path))
                 if not same_record_schema(found, expected):
                     bad.append(path)
             if bad:
@@ -246,15 +240,13 @@ def read_staged(spark: SparkSession, stg_root: str, schema: dict | None = None,
             .option("pathGlobFilter", "*.avro").load(pattern))
     parts = zones.path_parts(F.col("_metadata.file_path"), zones.STG)
     rows = data.select(parts["store_id"].alias("store_id"), parts["sale_date"].alias("sale_date"),
-                       parts["file_name"].alias("file_name"), F.monotonically_increasing_id().alias("__seq"),
-                       *fields)
+                       parts["file_name"].alias("file_name"), F.col("_metadata.file_block_start").alias("__block"),
+                       F.monotonically_increasing_id().alias("__seq"), *fields)
     if days is not None:
         rows = rows.join(days.select(*DAY), DAY, "left_semi")
-    # Page files are small and never split, so rows of one file are contiguous in read order.
-    first = rows.groupBy(*DAY, "file_name").agg(F.min("__seq").alias("__first"))
-    return (rows.join(first, [*DAY, "file_name"])
-            .select(*DAY, "file_name", (F.col("__seq") - F.col("__first") + 1).cast("int").alias("position"),
-                    *fields))
+    # A file may be read in several blocks; within one, rows are numbered in their order.
+    in_file = Window.partitionBy(*DAY, "file_name").orderBy("__block", "__seq")
+    return rows.select(*DAY, "file_name", F.row_number().over(in_file).alias("position"), *fields)
 
 
 def _list_avro(spark: SparkSession, pattern: str) -> DataFrame | None:
@@ -319,7 +311,8 @@ def backfill(spark: SparkSession, responses: DataFrame, root: str, token: str |
     log = f"{root.rstrip('/')}/_backfill/{job_name}/done"
 
     def done_days() -> DataFrame | None:
-        if not storage.list_files(log, recursive=True):
+        # Committed files only: a run stopped while it logged leaves some below the folder.
+        if not any(path.endswith(".parquet") for path in storage.list_files(log)):
             return None
         return spark.read.parquet(log)
 
@@ -334,7 +327,10 @@ def backfill(spark: SparkSession, responses: DataFrame, root: str, token: str |
         rows.write.mode("append").parquet(log)
         if after_chunk is not None:
             after_chunk(number)
-    result = spark.read.parquet(log).join(requests, DAY, "left_semi")
+    done = done_days()
+    if done is None:
+        return spark.createDataFrame([], LOG_DDL)
+    result = done.join(requests, DAY, "left_semi")
     return result.dropDuplicates(DAY)
 
 
@@ -342,6 +338,21 @@ def backfill(spark: SparkSession, responses: DataFrame, root: str, token: str |
 # reports over staged records
 
 
+def valid_records(responses: DataFrame, schema: dict = SALE_SCHEMA) -> DataFrame:
+    """The records that extraction and staging would publish, without writing any zone.
+
+    Same rows and columns as :func:`staged_rows`, for reports that need no files.
+    """
+    spark = responses.sparkSession
+    apply_runtime_settings(spark)
+    saved, _ = sales_service.scan(responses)
+    pages = saved.select(*DAY, zones.page_file_col("json").alias("file_name"), F.col("payload").alias("text"))
+    elements = _materialise(raw_zone.checked_elements(pages, schema), f"{work_dir(spark, 'records')}/elements")
+    invalid = elements.filter(F.col("reason").isNotNull()).select(*DAY).distinct()
+    return (elements.filter(F.col("position") > 0).join(invalid, DAY, "left_anti")
+            .select(*DAY, "page", "position", *[f.name for f in fields_of(schema)]))
+
+
 def sales_daily_revenue_of(staged: DataFrame) -> DataFrame:
     """Per (store, purchase date as written): records and revenue."""
     return (staged.groupBy("store_id", "purchase_date")

@@ -122,7 +122,8 @@ def json_page_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_sales(spark, tables_dir)
+    """The staged records for a report, found without writing the zones."""
+    return sales.valid_records(responses(spark, tables_dir))
 
 
 def sales_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A token is a maximal run of Unicode letters or digits, lower-cased; matching is
 by whole token (no stemming, no prefix match, no stop words). The search runs
-as a filter of built-in expressions: a substring test prunes most rows, then a
-word-boundary regex confirms the match, all inside generated code and with no
-per-row arrays.
+as a filter of built-in expressions: a substring test prunes most rows, then the
+tokens of the rest are compared with the term.
 """
 
 from __future__ import annotations
@@ -57,8 +56,8 @@ def search_fulltext(index: DataFrame, terms: Sequence[str]) -> DataFrame:
 FILM_FULLTEXT_INDEX_SQL = """
 SELECT film_id,
        list_sort(list_distinct(
-         coalesce(regexp_extract_all(lower(title), '[\\p{L}\\p{Nd}]+'), []) ||
-         coalesce(regexp_extract_all(lower(description), '[\\p{L}\\p{Nd}]+'), []))) AS fulltext
+         coalesce(list_transform(regexp_extract_all(title, '[\\p{L}\\p{Nd}]+'), lambda t: lower(t)), []) ||
+         coalesce(list_transform(regexp_extract_all(description, '[\\p{L}\\p{Nd}]+'), lambda t: lower(t)), []))) AS fulltext
 FROM film
 """
 
@@ -70,6 +69,6 @@ WHERE list_contains(fulltext, 'red') AND list_contains(fulltext, 'widget')
 
 DOCUMENT_TERM_SEARCH_SQL = """
 SELECT doc_id, lang FROM (
-  SELECT doc_id, lang, regexp_extract_all(lower(text), '[\\p{L}\\p{Nd}]+') AS toks FROM documents) d
+  SELECT doc_id, lang, list_transform(regexp_extract_all(text, '[\\p{L}\\p{Nd}]+'), lambda t: lower(t)) AS toks FROM documents) d
 WHERE list_contains(toks, 'than') AND list_contains(toks, 'ther')
 """

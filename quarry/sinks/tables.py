@@ -13,7 +13,11 @@ from quarry.sources import storage
 
 
 def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
-    """Create an empty Parquet table with schema ``ddl`` at ``path`` unless one exists (rows kept)."""
+    """Create an empty Parquet table with schema ``ddl`` at ``path`` unless one exists (rows kept).
+
+    A table whose replacement was stopped half way is put back first.
+    """
+    storage.settle(path)
     if storage.exists(path) and any(p.endswith(".parquet") for p in storage.list_files(path)):
         return
     staging = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
@@ -25,7 +29,7 @@ def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(path)
+    return spark.read.schema(ddl).parquet(storage.current_dir(path))
 
 
 def upsert_table(spark: SparkSession, path: str, ddl: str, updates: DataFrame, keys: Sequence[str],

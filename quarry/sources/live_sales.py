@@ -17,6 +17,7 @@ response (status null), which ends paging for that day.
 from __future__ import annotations
 
 import importlib
+import itertools
 import json
 import os
 import urllib.error
@@ -65,7 +66,7 @@ def _resolve(fetcher: str | None) -> Fetcher:
 
 
 def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_ENV, timeout: float = 30.0,
-                    fetcher: str | None = None, max_pages: int = 100000, tasks: int | None = None) -> DataFrame:
+                    fetcher: str | None = None, tasks: int | None = None) -> DataFrame:
     """Responses of the live service for every request, fetched on the executors.
 
     ``fetcher`` optionally names a ``module:function`` with the signature of
@@ -81,15 +82,14 @@ def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_E
             raise RuntimeError(f"service token variable {env_name} is not set on the executor")
         get = _resolve(fetcher)
         for pdf in batches:
-            rows = []
             for store_id, sale_date in zip(pdf["store_id"], pdf["sale_date"]):
-                for page in range(1, max_pages + 1):
+                for page in itertools.count(1):
                     status, body = get(base_url, int(store_id), sale_date, page, token, timeout)
-                    rows.append((int(store_id), sale_date, page, status, body))
+                    yield pd.DataFrame([(int(store_id), sale_date, page, status, body)],
+                                       columns=["store_id", "sale_date", "page", "status", "body"]).astype(
+                        {"status": "Int64"})
                     if ends_paging(status, body):
                         break
-            yield pd.DataFrame(rows, columns=["store_id", "sale_date", "page", "status", "body"]).astype(
-                {"status": "Int64"})
 
     return requests.select("store_id", "sale_date").repartition(parts).mapInPandas(fetch, RESPONSE_DDL)
 

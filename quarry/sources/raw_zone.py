@@ -8,36 +8,30 @@ element texts, which keeps each number exactly as written.
 
 from __future__ import annotations
 
+import posixpath
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.functions.records import failure_reason, field_value
-from quarry.sources import zones
+from quarry.sources import storage, zones
 from quarry.sources.avro import SALE_SCHEMA, fields_of
 
-# Use explicit store and day lists in the listing glob up to this many values each.
-_GLOB_LIST_LIMIT = 512
-
-
 def read_raw_files(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
     """``store_id, sale_date, file_name, text`` for every ``*.json`` file (case-sensitive) of the zone.
 
-    With ``days``, only those (store, day) folders are returned; their store
-    and day values narrow the file listing when there are few of them.
+    With ``days``, only those (store, day) folders are returned, and only
+    folders of their calendar days are listed.
     """
-    stores = dates = None
+    dates = None
     if days is not None:
-        stores = [r[0] for r in days.select("store_id").distinct().limit(_GLOB_LIST_LIMIT + 1).collect()]
-        dates = [r[0] for r in days.select("sale_date").distinct().limit(_GLOB_LIST_LIMIT + 1).collect()]
-        if not stores or not dates:
+        dates = [r[0] for r in days.select("sale_date").distinct().collect()]
+        if not dates:
             return _empty_files(spark)
-        if len(stores) > _GLOB_LIST_LIMIT:
-            stores = None
-        if len(dates) > _GLOB_LIST_LIMIT:
-            dates = None
-    pattern = zones.zone_glob(root, zones.RAW, stores, dates)
+    pattern = zones.zone_glob(root, zones.RAW, None, dates)
     try:
         raw = spark.read.option("pathGlobFilter", "*.json").text(pattern, wholetext=True)
     except AnalysisException as e:
@@ -56,6 +50,19 @@ def _empty_files(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "store_id bigint, sale_date string, file_name string, text string")
 
 
+def day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``store_id, sale_date`` of every day folder of the raw zone, also the empty ones."""
+    stores = [(int(name[len("store_"):]),) for name in storage.list_dirs(root) if name.startswith("store_")]
+
+    def days(batches):
+        for pdf in batches:
+            for store in pdf["store_id"]:
+                found = storage.list_dirs(posixpath.dirname(zones.day_dir(root, zones.RAW, store, "day")))
+                yield pd.DataFrame({"store_id": store, "sale_date": pd.Series(found, dtype=object)})
+
+    return spark.createDataFrame(stores, "store_id bigint").mapInPandas(days, "store_id bigint, sale_date string")
+
+
 def page_number(file_name) -> F.Column:
     """The page number in ``sales_<date>_<page>.json``; null for other names."""
     return F.regexp_extract(file_name, r"_(\d+)\.[^.]+$", 1).try_cast("int")
@@ -81,11 +88,12 @@ def checked_elements(files: DataFrame, schema: dict = SALE_SCHEMA) -> DataFrame:
         J.array_elements(doc).alias("elements"),
         F.from_json("text", "array<string>").alias("element_texts"),
     )
+    # Each element goes with its own text: a row that held the whole page would make memory grow with its square.
     exploded = parsed.select(
-        "store_id", "sale_date", "file_name", "page", "is_array", "element_texts",
-        F.posexplode_outer(F.when(F.col("is_array"), F.col("elements"))).alias("pos", "element"))
-    element = F.col("element")
-    element_text = F.get(F.col("element_texts"), F.col("pos"))
+        "store_id", "sale_date", "file_name", "page", "is_array",
+        F.posexplode_outer(F.when(F.col("is_array"), F.arrays_zip("elements", "element_texts"))).alias("pos", "item"))
+    exploded = exploded.select("*", "item.elements", "item.element_texts")
+    element, element_text = F.col("elements"), F.col("element_texts")
     position = (F.when(~F.coalesce("is_array", F.lit(False)), F.lit(0))
                 .when(F.col("pos").isNotNull(), F.col("pos") + 1))
     reason = (F.when(~F.coalesce("is_array", F.lit(False)), F.lit("not_array"))

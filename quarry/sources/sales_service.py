@@ -27,28 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
+from quarry.session import checkpoint_root
 
 DAY = ["store_id", "sale_date"]
 RESPONSE_COLUMNS = ["store_id", "sale_date", "page", "status", "body"]
 
 
-# Calendar days of sales are few (365 a year); up to this many are broadcast.
-MAX_BROADCAST_DAYS = 100_000
-
-
 def all_requests(responses: DataFrame) -> DataFrame:
-    """Every store that appears in the responses crossed with every day that does.
+    """Every store that appears in the responses with every day that does.
 
-    The result is by definition one row per (store, day), and both inputs are
-    dimension-sized distinct sets. The day set is broadcast once its size is
-    checked against :data:`MAX_BROADCAST_DAYS`, so each store's requests are
-    formed where the store is; a larger day set falls back to a plain product.
+    Both are distinct sets of the size of a dimension, and the result is by
+    definition their product.
     """
-    stores = responses.select("store_id").distinct()
-    days = responses.select("sale_date").distinct()
-    if days.limit(MAX_BROADCAST_DAYS + 1).count() <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
-    return stores.crossJoin(days)
+    return responses.select("store_id").distinct().crossJoin(responses.select("sale_date").distinct())
 
 
 def classify_responses(pages: DataFrame) -> DataFrame:
@@ -97,17 +88,17 @@ def scan(responses: DataFrame, requests: DataFrame | None = None,
     ``restrict_responses=False`` when ``requests`` cover every response
     (as the default requests do), which saves a join over the page bodies.
     """
-    if requests is None:
-        requests = all_requests(responses)
-        restrict_responses = False
-    candidates = restrict(responses, requests) if restrict_responses else responses
+    checkpoint_root(responses.sparkSession)
+    candidates = restrict(responses, requests) if requests is not None and restrict_responses else responses
     # One shuffle of the bodies, with an explicit partition count: it serves the
     # de-duplication and is kept (not merged by adaptive execution) for the
     # per-page file writers downstream.
     n = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pages = (candidates.select(*RESPONSE_COLUMNS).repartition(n, "store_id", "sale_date", "page")
              .dropDuplicates(["store_id", "sale_date", "page"]))
-    stops = stop_points(classify_responses(pages), requests)
+    # The bodies are parsed once; what the stop rule needs of them is small and kept.
+    classified = classify_responses(pages).select(*DAY, "page", "usable", "reason").checkpoint()
+    stops = stop_points(classified, all_requests(classified) if requests is None else requests).checkpoint()
     # Every page below its request's stop page is usable by construction: no second parse.
     saved = (pages.join(stops.select(*DAY, "stop_page"), DAY)
              .filter(F.col("page") < F.col("stop_page"))
@@ -125,11 +116,8 @@ def paginated_scan_of(responses: DataFrame, requests: DataFrame | None = None) -
 
 def page_stop_report_of(responses: DataFrame, requests: DataFrame | None = None) -> DataFrame:
     """Per request: where and why paging stopped, and how many 200 pages were left behind."""
-    derived = requests is None
-    if derived:
-        requests = all_requests(responses)
-    _, stops = scan(responses, requests, restrict_responses=not derived)
-    served = responses if derived else restrict(responses, requests)
+    _, stops = scan(responses, requests)
+    served = responses if requests is None else restrict(responses, requests)
     later_ok = (served.filter(F.col("status") == 200)
                 .select(*DAY, "page").distinct()
                 .join(stops.select(*DAY, "stop_page"), DAY)

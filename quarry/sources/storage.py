@@ -74,6 +74,14 @@ def list_files(uri: str, recursive: bool = False) -> list[str]:
     return sorted(prefix + i.path for i in infos if i.type == pafs.FileType.File)
 
 
+def list_dirs(uri: str) -> list[str]:
+    """Names of the folders directly in ``uri`` (none when it does not exist)."""
+    fs, path = resolve(uri)
+    if fs.get_file_info(path).type == pafs.FileType.NotFound:
+        return []
+    return sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(path)) if i.type == pafs.FileType.Directory)
+
+
 def _scheme_prefix(uri: str) -> str:
     if "://" in uri and not uri.startswith("file:"):
         return uri.split("://", 1)[0] + "://"
@@ -115,32 +123,64 @@ def write_then_replace(write, staging_uri: str, target_uri: str, aside_uri: str
     replace_dir(staging_uri, target_uri, aside_uri)
 
 
-def replace_dir(new_uri: str, target_uri: str, aside_uri: str | None = None) -> None:
+def pending_uri(target_uri: str) -> str:
+    """Where the current folder waits while its successor is moved in: a hidden sibling."""
+    parent, base = posixpath.split(target_uri.rstrip("/"))
+    return posixpath.join(parent, f".{base}.replaced")
+
+
+def settle(target_uri: str, pending: str | None = None) -> None:
+    """Finish a replacement that was stopped between its renames.
+
+    Called by the writer of ``target_uri`` before it reads or replaces it. When
+    the target is missing, the folder that was to be replaced comes back; else
+    the replacement was complete and only its leftover is set aside.
+    """
+    fs, target = resolve(target_uri)
+    _, waiting = resolve(pending or pending_uri(target_uri))
+    if fs.get_file_info(waiting).type == pafs.FileType.NotFound:
+        return
+    if fs.get_file_info(target).type == pafs.FileType.NotFound:
+        fs.move(waiting, target)
+    else:
+        fs.move(waiting, f"{waiting}-{uuid.uuid4().hex[:12]}")
+
+
+def current_dir(target_uri: str) -> str:
+    """The folder to read for ``target_uri``: itself, or its predecessor while it is being replaced."""
+    waiting = pending_uri(target_uri)
+    return waiting if not exists(target_uri) and exists(waiting) else target_uri
+
+
+def replace_dir(new_uri: str, target_uri: str, aside_uri: str | None = None, pending: str | None = None) -> None:
     """Publish the finished folder ``new_uri`` as ``target_uri``.
 
-    The current target, if any, is first renamed to ``aside_uri`` (default: a
-    hidden ``_replaced-`` sibling that file listings skip), then the new
-    folder is renamed into place. On a file system with atomic renames a
-    reader sees either the old or the new folder; a failure before the first
-    rename leaves the old folder untouched. The replaced folder is kept, not
-    deleted: removing earlier data is left to the owner's retention policy.
-    One writer per target is assumed.
+    Three renames: the current folder to ``pending`` (default: a hidden
+    sibling), the new one to the target, the old one to ``aside_uri`` (default: a
+    hidden sibling too). A run killed between any two of them leaves the old or
+    the new folder whole, and :func:`settle` puts it in place when the job starts
+    again. The replaced folder is kept: removing earlier data is left to the
+    owner's retention policy. One writer per target is assumed.
     """
+    pending = pending or pending_uri(target_uri)
+    settle(target_uri, pending)
     fs, target = resolve(target_uri)
     _, new = resolve(new_uri)
-    parent, base = posixpath.split(target.rstrip("/"))
-    if aside_uri is None:
-        aside = posixpath.join(parent, f"_replaced-{base}-{uuid.uuid4().hex[:12]}")
-    else:
-        _, aside = resolve(aside_uri)
+    _, waiting = resolve(pending)
+    fs.create_dir(posixpath.dirname(target.rstrip("/")), recursive=True)
     had_old = fs.get_file_info(target).type != pafs.FileType.NotFound
-    fs.create_dir(parent, recursive=True)
     if had_old:
-        fs.create_dir(posixpath.dirname(aside), recursive=True)
-        fs.move(target, aside)
+        fs.create_dir(posixpath.dirname(waiting), recursive=True)
+        fs.move(target, waiting)
     try:
         fs.move(new, target)
     except Exception:
         if had_old:
-            fs.move(aside, target)
+            fs.move(waiting, target)
         raise
+    if had_old:
+        aside = resolve(aside_uri)[1] if aside_uri else f"{waiting}-{uuid.uuid4().hex[:12]}"
+        if fs.get_file_info(aside).type != pafs.FileType.NotFound:  # a repeated task
+            aside = f"{aside}-{uuid.uuid4().hex[:12]}"
+        fs.create_dir(posixpath.dirname(aside), recursive=True)
+        fs.move(waiting, aside)

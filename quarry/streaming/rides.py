@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.rides import RIDE_COLUMNS, driver_statistics_of
-from quarry.session import apply_runtime_settings
+from quarry.session import apply_runtime_settings, work_dir
 from quarry.sinks.tables import ensure_table, read_table, upsert_table
+from quarry.tables import TableSet
 
 RIDES_DDL = "ride_uuid string, user_uuid string, driver_uuid string, distance double, price double"
 DRIVERS_DDL = ("driver_uuid string, name string, surname string, car_uuid string, effective_from string, "
@@ -113,41 +114,30 @@ def start_distinct_rides_stream(spark: SparkSession, source: str, output: str, c
 
 
 # ---------------------------------------------------------------------------
-# jobs over a folder of tables, whose ride feed is ``<tables_dir>/rides.parquet``
-
-
-# The file source watches a folder; the ride feed is the one file named rides.parquet in it.
-_RIDES_FILTER = {"pathGlobFilter": "rides.parquet"}
+# jobs over a folder of tables, whose ride feed is the ``rides`` table
 
 
 def stream_driver_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ride feed into a fresh ``driver_statistics`` table; returns its final content."""
-    from quarry.session import work_dir
-
     base = work_dir(spark, "taxi")
-    query = start_driver_statistics_stream(spark, tables_dir, f"{base}/warehouse",
-                                           f"{base}/checkpoints/driver_statistics", trigger={"availableNow": True},
-                                           source_options=_RIDES_FILTER)
+    query = start_driver_statistics_stream(spark, TableSet(spark, tables_dir).feed("rides"), f"{base}/warehouse",
+                                           f"{base}/checkpoints/driver_statistics", trigger={"availableNow": True})
     query.awaitTermination()
     return read_statistics(spark, f"{base}/warehouse")
 
 
 def stream_ride_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ride feed into a fresh table of distinct rides; returns its content."""
-    from quarry.session import work_dir
-
     base = work_dir(spark, "taxi")
     output = f"{base}/warehouse/distinct_rides"
-    query = start_distinct_rides_stream(spark, tables_dir, output, f"{base}/checkpoints/distinct_rides",
-                                        trigger={"availableNow": True}, source_options=_RIDES_FILTER)
+    query = start_distinct_rides_stream(spark, TableSet(spark, tables_dir).feed("rides"), output, f"{base}/checkpoints/distinct_rides",
+                                        trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.schema(RIDES_DDL).parquet(output)
 
 
 def driver_statistics_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch refresh of a fresh ``driver_statistics`` table from the ride table, run twice."""
-    from quarry.session import work_dir
-    from quarry.tables import TableSet
 
     warehouse = f"{work_dir(spark, 'taxi')}/warehouse"
     rides = TableSet(spark, tables_dir).rides

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans import sales
 from quarry.session import apply_runtime_settings
 from quarry.sources.sales_service import DAY, RESPONSE_COLUMNS
+from quarry.tables import TableSet
 
 RESPONSE_DDL = "store_id bigint, sale_date string, page int, status int, body string, served_at timestamp_ntz"
 STATE_DDL = "store_id bigint, page int, status int, body string, sale_date string"
@@ -78,8 +79,8 @@ def stream_sales_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.session import work_dir
 
     root = work_dir(spark, "sales")
-    query = start_sales_staging_stream(spark, tables_dir, root, f"{root}/_checkpoints/staging", RECORDED_TOKEN,
-                                       trigger={"availableNow": True},
-                                       source_options={"pathGlobFilter": "sale_api_pages.parquet"})
+    query = start_sales_staging_stream(spark, TableSet(spark, tables_dir).feed("sale_api_pages"), root,
+                                       f"{root}/_checkpoints/staging", RECORDED_TOKEN,
+                                       trigger={"availableNow": True})
     query.awaitTermination()
     return sales.staged_rows(sales.read_staged(spark, root))

@@ -23,6 +23,14 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def feed(self, name: str) -> str:
+        """The table as the source of a file stream.
+
+        A stream watches a folder or a pattern. The pattern matches this table
+        alone, whether it is one file or a folder of part files.
+        """
+        return f"{self.root}/{{{name}.parquet}}"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
