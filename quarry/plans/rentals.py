@@ -300,9 +300,10 @@ WHERE actor_rank <= 3
 
 
 def open_rentals_of(rental: DataFrame, renter: DataFrame, inventory: DataFrame, film: DataFrame,
-                    as_of: str) -> DataFrame:
-    """Unreturned rentals that began before ``as_of``, with customer, phone and title."""
-    open_ = rental.filter(F.col("return_date").isNull() & (F.col("rental_date") < F.lit(as_of).cast("timestamp_ntz")))
+                    as_of: str | None = None) -> DataFrame:
+    """Unreturned rentals that began before ``as_of`` (default: now), with customer, phone and title."""
+    limit = F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    open_ = rental.filter(F.col("return_date").isNull() & (F.col("rental_date") < limit))
     return (open_.select("rental_id", "rental_date", "customer_id", "inventory_id")
             .join(renter.select("customer_id", join_name("last_name", ", ", "first_name").alias("customer"),
                                 "phone"), "customer_id")
@@ -311,12 +312,12 @@ def open_rentals_of(rental: DataFrame, renter: DataFrame, inventory: DataFrame,
             .select("rental_id", "rental_date", "customer", "phone", "title"))
 
 
-def open_rentals(spark: SparkSession, tables_dir: str, as_of: str = "2022-07-15 00:00:00") -> DataFrame:
+def open_rentals(spark: SparkSession, tables_dir: str, as_of: str | None = "2022-07-15 00:00:00") -> DataFrame:
     t = TableSet(spark, tables_dir)
     return open_rentals_of(t.rental, t.renter, t.inventory, t.film, as_of)
 
 
-def late_rentals(spark: SparkSession, tables_dir: str, as_of: str = "2022-07-15 00:00:00",
+def late_rentals(spark: SparkSession, tables_dir: str, as_of: str | None = "2022-07-15 00:00:00",
                  k: int = 5) -> DataFrame:
     """The first ``k`` open rentals by title, then customer, then phone (nulls last)."""
     rows = open_rentals(spark, tables_dir, as_of)
