@@ -12,9 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import brought_back, set_aside
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings
 from quarry.tables import TableSet
@@ -82,13 +84,8 @@ def labelled_sample(docs: DataFrame, usable: Column) -> DataFrame:
     return rows.select("text", "lang").distinct()
 
 
-def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs(text, lang, ...)``.
-
-    Only rows where ``usable`` holds and ``lang`` is not null teach the model. A text
-    that is null or has no letter is ``und`` with score 0, and so is every text if
-    there is nothing to learn from.
-    """
+def predicted(docs: DataFrame, usable: Column | None) -> DataFrame:
+    """``(rest, text, lang_pred, score)`` of every row, the other columns within ``rest``."""
     sample = labelled_sample(docs, F.lit(True) if usable is None else usable).toArrow().combine_chunks().sort_by("text")
     sample = sample.combine_chunks()
     texts = sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string())
@@ -100,23 +97,33 @@ def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFra
         for chunk in text_chunks(batches):
             for at in range(0, chunk.num_rows, ROWS_AT_ONCE):
                 batch = chunk.slice(at, ROWS_AT_ONCE)
-                lettered = batch.column("_lettered").to_numpy(zero_copy_only=False).astype(bool)
+                lettered = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 values = presence(batch.column("text")) @ matrix if names else np.zeros((batch.num_rows, 1))
                 best = values.argmax(axis=1)
                 known = lettered & bool(names)
                 label = [names[i] if k else UNKNOWN for i, k in zip(best.tolist(), known.tolist())]
                 score = np.where(known, np.clip(values.max(axis=1), 0, 1), 0).astype(np.float64)
-                out = {name: batch.column(name) for name in batch.schema.names if name != "_lettered"}
-                yield pa.RecordBatch.from_pydict(out | {"lang_pred": pa.array(label, pa.string()), "score": pa.array(score)})
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(label, pa.string()), pa.array(score)],
+                                                 ["rest", "text", "lang_pred", "score"])
+
+    schema = set_aside(docs).schema.add("lang_pred", "string").add("score", "double")
+    return set_aside(docs).mapInArrow(run, schema)
 
-    rows = docs.drop("lang_pred", "score")
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return rows.withColumn("_lettered", lettered).mapInArrow(run, rows.schema.add("lang_pred", "string").add("score", "double"))
+
+def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs(text, lang, ...)``, in place of columns so named.
+
+    Only rows where ``usable`` holds and ``lang`` is not null teach the model. A text
+    that is null or has no letter is ``und`` with score 0, and so is every text if
+    there is nothing to learn from.
+    """
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return predicted(docs, usable).select(*brought_back(kept), "lang_pred", "score")
 
 
 def keep_identified(docs: DataFrame, usable: Column | None = None) -> DataFrame:
     """The rows of ``docs`` whose language could be told, that is, that have letters."""
-    return identify_languages(docs, usable).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return predicted(docs, usable).where(F.col("lang_pred") != UNKNOWN).select(*brought_back(docs.columns))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import brought_back, set_aside
 from quarry.llm.streams import with_start
 from quarry.session import apply_runtime_settings, checkpoint_root
 from quarry.tables import TableSet
@@ -76,7 +77,7 @@ def mixed_pieces(docs: DataFrame, weigh=cyclic_weights, block_words: int = BLOCK
     and ``text_key``. The second has a row each time that a piece is taken:
     ``epoch`` (how often its block was taken before), ``shard``, ``skip`` (words of
     the document before it) and ``words``. A null text has no words, a null source
-    is a source.
+    is a source, and one without words gets no slots.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -86,7 +87,7 @@ def mixed_pieces(docs: DataFrame, weigh=cyclic_weights, block_words: int = BLOCK
     sources = with_targets(sources.withColumn(
         "source_no", F.row_number().over(Window.partitionBy().orderBy(F.col("source").asc_nulls_last()))))
     blocks = F.ceil(F.col("source_size") / block_words)
-    quota = F.least(MOST_REPEATS * blocks, F.round(F.col("target") * blocks / F.col("source_size")).cast("long"))
+    quota = F.least(MOST_REPEATS * blocks, F.round(F.try_divide(F.col("target") * blocks, F.col("source_size"))).cast("long"))
     earlier = Window.partitionBy().orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     sources = (sources.withColumns({"blocks": blocks, "quota": F.coalesce(quota, F.lit(0))})
                .withColumns({"first_slot": F.coalesce(F.sum("quota").over(earlier), F.lit(0)),
@@ -128,10 +129,9 @@ def mix_documents(docs: DataFrame, weigh=cyclic_weights, block_words: int = BLOC
         F.sum("words").alias("_taken"), F.sort_array(F.collect_list(F.struct("skip", "words"))).alias("_pieces"))
     copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_taken", "_pieces",
                            F.dense_rank().over(Window.partitionBy("doc_id", "text_key").orderBy("source_no", "start")).alias("_nth"))
-    nth = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.col("source").asc_nulls_last()))
-    rows = docs.withColumn("_row", nth)
-    joined = rows.join(copies, rows.doc_id.eqNullSafe(copies._id) & (F.xxhash64(rows.text) == copies._key)
-                       & (rows._row == copies._nth))
+    nth = F.row_number().over(Window.partitionBy("rest.doc_id", F.xxhash64("text")).orderBy(F.col("rest.source").asc_nulls_last()))
+    joined = set_aside(docs).withColumn("_row", nth).join(
+        copies, F.col("rest.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")) & (F.col("_row") == F.col("_nth")))
 
     def part(words: Column) -> Column:
         pieces = F.transform("_pieces", lambda p: F.slice(words, (p["skip"] + 1).cast("int"), p["words"].cast("int")))
@@ -139,17 +139,17 @@ def mix_documents(docs: DataFrame, weigh=cyclic_weights, block_words: int = BLOC
 
     # As a lambda's argument the words are found once a row; a column would be put into the inner lambda.
     parts = F.transform(F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), part)
-    mixed = joined.withColumn("text", F.coalesce(parts[0], "text"))
+    mixed = joined.withColumn("text", F.coalesce(parts[0], "text")).select(*brought_back(docs.columns))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    return mixed
 
 
 def document_shares(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     apply_runtime_settings(spark)
     placed, taken = mixed_pieces(TableSet(spark, root).documents)
-    key = ["doc_id", "text_key", "source_no", "start"]
+    key = ["source_no", "start"]  # of one document with words, its id null or not
     shares = taken.groupBy(*key).agg(F.sum("words").alias("taken"), F.min("shard").alias("first_shard"))
     # A document without words starts where the next one does, and takes nothing.
     return placed.join(shares, key, "left").select(

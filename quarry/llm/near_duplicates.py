@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import brought_back, set_aside
 from quarry.llm.components import components
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings, checkpoint_root
@@ -28,8 +29,13 @@ SHINGLE_WORDS = 3
 SEED = 42
 
 
+def row_keys(doc_id: Column, text: Column) -> dict[str, Column]:
+    """Two hashes, never null, that tell rows apart by their id and text."""
+    return {"row_key": F.xxhash64(doc_id, text), "text_key": F.xxhash64(text)}
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of each row's whole text, the fingerprint as a signed long.
+    """``(doc_id, row_key, text_key, fingerprint)`` of each row's whole text, the fingerprint as a signed long.
 
     Words are lower-cased (A-Z) and joined by one space. A text with fewer words
     than a shingle is one shingle; a null text or one without words gives 0.
@@ -55,11 +61,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             for bit in range(64) if len(full) else ():
                 ones = np.add.reduceat(((hashes >> np.uint64(bit)) & np.uint64(1)).astype(np.int32), base[full])
                 prints[full] |= (2 * ones > shingles[full]).astype(np.uint64) << np.uint64(bit)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            names = ["doc_id", "row_key", "text_key"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    return rows.withColumns(row_keys(F.col("doc_id"), F.col("text"))).mapInArrow(
+        run, "doc_id long, row_key long, text_key long, fingerprint long")
 
 
 def linked(prints: DataFrame) -> DataFrame:
@@ -73,6 +80,17 @@ def linked(prints: DataFrame) -> DataFrame:
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
 
 
+def grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows of :func:`fingerprints` with their group's ``root`` and ``component_id``."""
+    checkpoint_root(docs.sparkSession)
+    rows = fingerprints(docs, shingle_words).checkpoint()
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = components(linked(distinct)).select(F.col("node").alias("fingerprint"), "root")
+    classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(classes.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row of ``docs(doc_id, text, ...)``.
 
@@ -80,20 +98,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     reach. Rows with a null id are grouped too but never name a group; a group of
     such rows alone has a null ``component_id``.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = fingerprints(docs, shingle_words).checkpoint()
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = components(linked(distinct)).select(F.col("node").alias("fingerprint"), "root")
-    classes = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rows.join(classes.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return grouped(docs, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its group, and rows without an id."""
-    dropped = near_duplicate_groups(docs, shingle_words).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each group: that with the smallest id, or one without an id if there is no other.
+
+    Rows that share an id but not their text are judged apart. Of rows with the same
+    id and text any one stays.
+    """
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key", "text_key")).alias("first")
+    chosen = grouped(docs, shingle_words).groupBy("root").agg(first).select("first.row_key", "first.text_key")
+    rows = set_aside(docs)
+    keys = row_keys(F.col("rest.doc_id").cast("long"), F.col("text"))
+    return rows.withColumns(keys).join(chosen, [*keys]).dropDuplicates([*keys]).select(*brought_back(docs.columns))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

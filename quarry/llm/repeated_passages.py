@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import brought_back, set_aside
 from quarry.llm.words import Words, span_hashes, text_chunks
 from quarry.session import apply_runtime_settings, work_dir
 from quarry.tables import TableSet
@@ -106,14 +107,8 @@ def suspected_windows(docs: DataFrame, size: int) -> DataFrame:
         select, "doc_id long, text_key int, start int, hash long")
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with repeated words taken out of ``text``, plus ``n_words`` and ``n_removed``.
-
-    The white space after a kept word stays. A text without removed words is
-    returned as it is, a null text as null with 0 words. Rows without an id
-    neither lose words nor make others lose any. Rows that share an id don't
-    affect each other.
-    """
+def without_repeats(docs: DataFrame, size: int) -> DataFrame:
+    """``(rest, text, n_words, n_removed)`` of every row, the other columns within ``rest``."""
     spark = docs.sparkSession
     apply_runtime_settings(spark)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
@@ -125,9 +120,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     starts = (found.join(earliest, "hash").where("doc_id > low")
               .groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("_starts"))
               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_starts"))
-    rows = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
-    joined = rows.join(starts, (F.col("doc_id") == F.col("_id")) & (text_key(F.col("text")) == F.col("_key")), "left").drop(
-        "_id", "_key")
+    rows = set_aside(docs)
+    same = (F.col("rest.doc_id").cast("long") == F.col("_id")) & (text_key(F.col("text")) == F.col("_key"))
+    joined = rows.join(starts, same, "left").select("rest", "text", "_starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
@@ -151,13 +146,23 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
                     a, b = words.offsets[i], words.offsets[i + 1]
                     new[i] = words.data[a:b][keep[a:b]].tobytes().decode()
                 texts = pa.array(new, texts.type)
-            out = {name: batch.column(name) for name in batch.schema.names if name != "_starts"}
-            out |= {"text": texts, "n_words": pa.array(words.counts), "n_removed": pa.array(lost.astype(np.int64))}
-            yield pa.RecordBatch.from_pydict(out)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rest"), texts, pa.array(words.counts), pa.array(lost.astype(np.int64))],
+                ["rest", "text", "n_words", "n_removed"])
+
+    return joined.mapInArrow(cut, rows.schema.add("n_words", "long").add("n_removed", "long"))
 
-    kept = joined.drop("n_words", "n_removed")
-    schema = kept.drop("_starts").schema.add("n_words", "long").add("n_removed", "long")
-    return kept.mapInArrow(cut, schema)
+
+def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` with repeated words taken out of ``text``, plus ``n_words`` and ``n_removed``.
+
+    The white space after a kept word stays. A text without removed words is
+    returned as it is, a null text as null with 0 words. Rows without an id
+    neither lose words nor make others lose any. Rows that share an id don't
+    affect each other. Columns named like the two counts are replaced.
+    """
+    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    return without_repeats(docs, size).select(*brought_back(kept), "n_words", "n_removed")
 
 
 def clean_documents(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -165,10 +170,10 @@ def clean_documents(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     ``n_chars`` follows the text where there is such a column.
     """
-    cleaned = remove_repeated_passages(docs, size).where("n_removed = 0 OR n_removed < n_words")
+    cleaned = without_repeats(docs, size).where("n_removed = 0 OR n_removed < n_words").select(*brought_back(docs.columns))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ def test_odd_rows(spark):
     assert got == sorted([(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (None, "en"), (7, "de"), (7, "de")], key=str)
     kept = keep_identified(docs)
     assert kept.columns == docs.columns and kept.count() == 5
+    assert {r.score for r in kept.collect()} == {0.5, None, 1.0}
     assert {r.lang_pred for r in identify_languages(docs.drop("lang").selectExpr("*", "CAST(NULL AS STRING) lang")).collect()} == {"und"}
     assert identify_languages(docs.limit(0)).count() == 0
 

@@ -77,3 +77,18 @@ def test_mixed_documents_hold_the_words_taken(spark):
     total = sum(sum(c.values()) for c in own.values())
     assert abs(sum(sum(c.values()) for c in taken.values()) - total) < 60
     assert mix_documents(docs.limit(0)).count() == 0
+
+
+def test_sources_without_words_and_rows_without_ids(spark, tmp_path):
+    data = [(1, "", "empty"), (2, None, "empty"), (None, "some words here", "a"), (None, "some words here", "a"), (None, "others", None)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = document_shares(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size) for r in got) == Counter((i, len(words(t))) for i, t, _ in data)
+    assert sum(r.taken for r in got) > 0 and all(0 <= r.taken <= 3 * r.size for r in got)
+    assert mix_documents(docs.where("source = 'empty'")).count() == 0
+
+
+def test_columns_keep_their_values_whatever_their_names(spark):
+    docs = spark.createDataFrame([(1, "a few words", "a", 7, 8, 9)], "doc_id long, text string, source string, _row int, _taken int, start int")
+    assert {tuple(r)[3:] for r in mix_documents(docs).collect()} == {(7, 8, 9)}

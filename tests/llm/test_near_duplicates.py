@@ -72,10 +72,21 @@ def test_odd_rows(spark):
         "doc_id long, text string, root string")
     got = rows(near_duplicate_groups(docs), "doc_id", "component_id")
     assert got == sorted([(7, 3), (7, 3), (3, 3), (None, 3), (9, 8), (8, 8), (None, None)], key=str)
-    assert rows(keep_one_per_group(docs), "doc_id") == sorted([(3,), (8,), (None,), (None,)], key=str)
+    assert rows(keep_one_per_group(docs), "doc_id") == sorted([(3,), (8,), (None,)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    same = "one text that several rows hold in full"
+    data = [(5, same, 1), (5, same, 2), (5, "a text of its own under a used id", 3), (6, same, 4), (None, "no id and no copy of it", 5),
+            (None, "only rows without an id hold this", 6), (None, "only rows without an id hold this", 7)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, row_key int")
+    kept = keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "text") == sorted({(i, t) for i, t, _ in data if i != 6}, key=str)
+    assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_tables(spark, request, folder):
     root = request.getfixturevalue(folder)

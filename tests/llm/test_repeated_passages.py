@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from quarry.llm.repeated_passages import document_passages, remove_repeated_passages
+from quarry.llm.repeated_passages import clean_documents, document_passages, remove_repeated_passages
 from tests.llm.brute import words
 
 
@@ -51,3 +51,10 @@ def test_tables(spark, request, folder):
     docs = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
     want = {(i, n, gone, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for i, n, gone, kept in direct(docs, 50)}
     assert {tuple(r) for r in document_passages(spark, root).collect()} == want
+
+
+def test_columns_keep_their_values_whatever_their_names(spark):
+    data = [(1, "one two three four", 5, 6, 7), (2, "x one two three", 8, 9, 10), (3, "one two three", 1, 1, 1), (4, None, 2, 2, 2)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, n_words int, _id int, _starts int")
+    got = {tuple(r) for r in clean_documents(docs, 3).collect()}
+    assert got == {data[0], (2, "x ", 8, 9, 10), data[3]}
