@@ -28,6 +28,8 @@ SAMPLE_PER_LANGUAGE = 500
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 1e-3
 ROWS_AT_ONCE = 256
+#: Bytes of text scored at once; a worker needs some sixty times as much memory.
+CHUNK_BYTES = 1 << 19
 UNKNOWN = "und"
 
 #: Letters in lower case; every other ASCII byte counts as a space.
@@ -94,7 +96,7 @@ def predicted(docs: DataFrame, usable: Column | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, matrix = model.value
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, size=CHUNK_BYTES):
             for at in range(0, chunk.num_rows, ROWS_AT_ONCE):
                 batch = chunk.slice(at, ROWS_AT_ONCE)
                 lettered = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)

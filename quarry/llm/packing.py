@@ -35,7 +35,7 @@ SEQUENCE_TOKENS = 4096
 SMALL = 1024
 GROUPS = 640
 END_ID = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 LETTER, STOP = np.zeros(256, bool), np.zeros(256, bool)
 LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
 STOP[[*b",.;:!?"]] = True
@@ -54,16 +54,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.known: dict[int, np.ndarray] = {}
+        self.known: dict[int, bytes] = {}
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in map(chr, range(256)) if c.isalpha()}
 
-    def ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text; plain Latin letters go straight to the merge rules."""
+    def ids_of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, four bytes each; plain Latin letters go straight to the merge rules."""
         plain = [text.isalpha() and max(text) < "\u0100" for text in texts]
         others = iter(self.tokenizer.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
         merge, letters = self.model.tokenize, self.letters
-        return [np.array([t.id for t in merge(text.translate(letters))] if p else next(others).ids, np.uint32)
+        return [np.array([t.id for t in merge(text.translate(letters))] if p else next(others).ids, np.uint32).tobytes()
                 for text, p in zip(texts, plain)]
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +81,11 @@ class WordEncoder:
         texts = [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
         known.update(zip([listed[i] for i in new], self.ids_of(texts)))
         ids = [known[key] for key in listed]
-        sizes = np.array([len(x) for x in ids], np.int64)
+        sizes = np.array([len(x) for x in ids], np.int64) // 4
         counts = sizes[which]
         shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(counts) - counts)
         places = np.arange(counts.sum()) + np.repeat(shift, counts)
-        return np.concatenate(ids)[places], np.append(0, np.cumsum(counts))[np.searchsorted(start, words.offsets)]
+        return np.frombuffer(b"".join(ids), np.uint32)[places], np.append(0, np.cumsum(counts))[np.searchsorted(start, words.offsets)]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
