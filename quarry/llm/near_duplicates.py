@@ -111,7 +111,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     chosen = grouped(docs, shingle_words).groupBy("root").agg(first).select("first.row_key", "first.text_key")
     rows = set_aside(docs)
     keys = row_keys(F.col("rest.doc_id").cast("long"), F.col("text"))
-    return rows.withColumns(keys).join(chosen, [*keys]).dropDuplicates([*keys]).select(*brought_back(docs.columns))
+    # Before the join, so that each task sends on one of its repeated rows at most.
+    return rows.withColumns(keys).dropDuplicates([*keys]).join(chosen, [*keys]).select(*brought_back(docs.columns))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
