@@ -124,8 +124,13 @@ def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFra
 
 
 def keep_identified(docs: DataFrame, usable: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` whose language could be told, that is, that have letters."""
-    return predicted(docs, usable).where(F.col("lang_pred") != UNKNOWN).select(*brought_back(docs.columns))
+    """The rows of ``docs`` whose text has letters; a null ``lang`` becomes the predicted language.
+
+    It stays null if there is nothing to learn from.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    told = F.coalesce(F.col("rest")["lang"], F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    return predicted(lettered, usable).select(*[told if c == "lang" else brought_back([c])[0] for c in docs.columns])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -27,5 +27,13 @@ def test_odd_rows(spark):
     assert identify_languages(docs.limit(0)).count() == 0
 
 
+def test_kept_rows_get_their_language(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "die Katze und der Hund", None), (4, "12 !?", "en"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in keep_identified(docs).collect()} == {1: "en", 2: "de", 3: "de"}
+    raw = docs.selectExpr("doc_id", "text", "CAST(NULL AS STRING) lang")
+    assert {r.doc_id: r.lang for r in keep_identified(raw).collect()} == {1: None, 2: None, 3: None}
+
+
 def test_odd_table(spark, odd):
     assert document_languages(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
