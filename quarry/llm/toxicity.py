@@ -1,8 +1,10 @@
 """Toxicity scores from a subsequence string kernel.
 
-The kernel compares two words by the runs of five letters that both hold in the same
-order, with other characters between them or not; every character skipped lowers a
-run's weight. A word's beginning counts as a letter. Inserted characters and unseen endings thus leave an insult recognisable.
+The kernel compares two words by all runs of two to five letters that both hold in the
+same order, with other letters between them or not; every letter skipped lowers a run's
+weight. A word's beginning counts as a letter. Characters that are no letters are left
+out first, and letters that stand alone are read as one word, so "s.c.u.m" and "s c u m"
+are the plain word. Inserted characters and unseen endings thus leave an insult recognisable.
 A support vector machine on Nyström landmarks separates words that speak for a toxic
 text from others, and a text is as toxic as its worst word. The model is fitted on a
 bounded sample of labelled texts.
@@ -11,157 +13,258 @@ bounded sample of labelled texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings
 from quarry.tables import TableSet
 
-#: Distances of the other letters from the first.
-RUNS = ((1, 2, 3, 4), (1, 2, 3, 5), (1, 2, 4, 5), (1, 3, 4, 5), (2, 3, 4, 5), (2, 4, 6, 8))
-#: Weight of what is known beforehand: as many texts of the usual mix of classes hold each run.
-PRIOR_TEXTS = 5
+MOST_LETTERS = 5
 GAP_DECAY = 0.7
 CODE_BITS = 20
+#: Letters read together; a longer word is read in overlapping parts that begin every few letters.
+PART_LETTERS = 16
+PART_STEP = 4
 #: Labelled texts of each class that teach the model, those with the smallest hash.
 SAMPLE_PER_CLASS = 2000
 WORDS_PER_CLASS = 4000
 LANDMARKS = 800
 STEPS = 400
 PENALTY = 1e-4
+#: How many times likelier in toxic texts a stem of insults is.
+STEM_ODDS = 4
 
 _LETTER = np.zeros(256, bool)
-_LETTER[97:123] = _LETTER[128:] = True
-
-
-def runs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Word, hashed code and weight of every run of letters, one kind of run at a time."""
-    kept = words.inside & (words.data < 0xC0)  # the last byte stands for a character of two
-    before = np.append(0, np.cumsum(kept))
-    lengths = before[words.end] - before[words.start] + 1
-    word = np.repeat(np.arange(len(lengths)), lengths)
-    symbols = np.zeros(len(word), np.uint8)
-    begins = np.zeros(len(word), bool)
-    begins[np.cumsum(lengths) - lengths] = True
-    symbols[~begins] = words.data[kept]
-    letter = _LETTER[symbols] | begins
-    for distances in RUNS:
-        n = max(len(word) - distances[-1], 0)
-        good = letter[:n] & (word[:n] == word[distances[-1]:])
-        for distance in distances:
-            good &= letter[distance: distance + n]
-        at = np.flatnonzero(good)
-        code = symbols[at].astype(np.uint64)
-        for distance in distances:
-            code = (code << np.uint64(8)) | symbols[at + distance]
-        code = ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CODE_BITS)).astype(np.int64)
-        yield word[at], code, GAP_DECAY ** (distances[-1] - 4)
-
-
-def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
-    """The weighted sum of each word's runs, over the length of its vector of runs."""
-    total, norm = np.zeros(len(words.start)), np.zeros(len(words.start))
-    for word, code, weight in runs(words):
-        total += weight * np.bincount(word, weights[code], len(total))
-        norm += weight * weight * np.bincount(word, minlength=len(total))
-    return total / np.sqrt(np.maximum(norm, 0.1))
+_LETTER[97:123] = _LETTER[128:192] = True  # the last byte stands for a character of two
+_CODES = np.random.default_rng(20240301).integers(0, 1 << CODE_BITS, (MOST_LETTERS, 256), dtype=np.int32)
+_BEGINNING, _WITHIN = 0, 1
+
+
+class Parts:
+    """The distinct words of some texts, or parts of long ones, as rows of letters.
+
+    ``letters`` has a row for each, after a mark that tells a word's beginning from a
+    later part; ``sizes`` counts the mark. ``which`` and ``text_of`` give the row and
+    the text of every occurrence, in the order of the texts.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = Words(texts, lower=True)
+        letter = words.inside & _LETTER[words.data]
+        before = np.append(0, np.cumsum(letter))
+        lengths, text_of = before[words.end] - before[words.start], words.text_of
+        lengths, text_of = lengths[lengths > 0], text_of[lengths > 0]
+        opens = np.ones(len(lengths), bool)
+        opens[1:] = (lengths[1:] > 1) | (lengths[:-1] > 1) | (text_of[1:] != text_of[:-1])
+        start, text_of = (np.cumsum(lengths) - lengths)[opens], text_of[opens]
+        lengths = np.diff(np.append(start, before[-1]))
+        parts = 1 + np.maximum(-(-(lengths - PART_LETTERS) // PART_STEP), 0)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        shift = np.minimum(number * PART_STEP, np.repeat(np.maximum(lengths - PART_LETTERS, 0), parts))
+        sizes = np.repeat(np.minimum(lengths, PART_LETTERS), parts)
+        at = np.repeat(start, parts) + shift
+        data = np.append(words.data[letter], np.zeros(PART_LETTERS, np.uint8))
+        rows = np.zeros((len(at), PART_LETTERS + 1), np.uint8)
+        rows[:, 0] = np.where(number > 0, _WITHIN, _BEGINNING)
+        for i in range(PART_LETTERS):
+            rows[:, i + 1] = np.where(i < sizes, data[at + i], 0)
+        self.text_of = np.repeat(text_of, parts)
+        self.keys, first, self.which = np.unique(row_keys(rows), return_index=True, return_inverse=True)
+        self.letters, self.sizes = rows[first], sizes[first] + 1
+
+
+def row_keys(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of letters."""
+    keys = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
+@lru_cache(None)
+def shapes(size: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All choices of two to five places among ``size``: the choice without its last place, that place, the weight."""
+    last, weight, levels = np.arange(size), np.ones(size), []
+    for _ in range(1, MOST_LETTERS):
+        parent, place = np.nonzero(last[:, None] < np.arange(size))
+        weight = weight[parent] * GAP_DECAY ** (place - last[parent] - 1)
+        levels.append((parent, place, weight.astype(np.float32)))
+        last = place
+    return levels
+
+
+def runs(letters: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(rows, codes, weights)``: hashed codes of all runs of some rows, a line for each run and a column for each row."""
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        own, levels = np.flatnonzero(sizes == size), shapes(size)
+        weights = np.concatenate([weight for _, _, weight in levels])
+        step = max(1, (1 << 20) // len(weights))
+        for at in range(0, len(own), step):
+            rows = own[at: at + step]
+            symbols = letters[rows, :size].T
+            code, codes = _CODES[0][symbols], []
+            for (parent, place, _), table in zip(levels, _CODES[1:]):
+                code = code[parent] ^ table[symbols][place]
+                codes.append(code)
+            yield rows, np.concatenate(codes), weights
+
+
+def vector_lengths(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The length of each row's vector of runs, a run found at several places counted as one."""
+    out = np.ones(len(sizes))
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        own = np.flatnonzero(sizes == size)
+        gap = np.arange(size)[:, None] - np.arange(size) - 1
+        decay = np.where(gap >= 0, GAP_DECAY ** np.maximum(gap, 0), 0).T.astype(np.float32)
+        for at in range(0, len(own), 8192):
+            rows = letters[own[at: at + 8192], :size]
+            same = (rows[:, :, None] == rows[:, None, :]).astype(np.float32)
+            ending, total = same, np.zeros(len(rows))
+            for _ in range(1, MOST_LETTERS):  # runs that end at each pair of places, one letter longer each time
+                for _ in range(2):
+                    ending = (ending.reshape(-1, size) @ decay).reshape(same.shape).swapaxes(1, 2)
+                ending = ending * same
+                total += ending.sum(axis=(1, 2))
+            out[own[at: at + 8192]] = np.sqrt(total)
+    return out
+
+
+def word_scores(letters: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each row's runs, over the length of its vector of runs."""
+    total = np.zeros(len(sizes))
+    for rows, codes, decay in runs(letters, sizes):
+        total[rows] = decay @ weights[codes]
+    return total / vector_lengths(letters, sizes)
 
 
 def worst_words(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The highest word score of each text; 0 for a text without words."""
-    words = Words(texts, lower=True)
-    scores, worst = word_scores(words, weights), np.zeros(len(texts))
-    full = words.counts > 0
-    if full.any():
-        worst[full] = np.maximum.reduceat(scores, words.first[:-1][full])
+    parts, worst = Parts(texts), np.zeros(len(texts))
+    if len(parts.which):
+        full, first = np.unique(parts.text_of, return_index=True)
+        worst[full] = np.maximum.reduceat(word_scores(parts.letters, parts.sizes, weights)[parts.which], first)
     return worst
 
 
-def vectors(words: Words, codes: np.ndarray) -> np.ndarray:
-    """Each word's vector of the runs listed in ``codes``, scaled by the length of its whole vector."""
-    out, norm = np.zeros((len(words.start), len(codes)), np.float32), np.zeros(len(words.start))
-    for word, code, weight in runs(words):
-        norm += weight * weight * np.bincount(word, minlength=len(norm))
-        column = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        own = codes[column] == code
-        np.add.at(out, (word[own], column[own]), np.float32(weight))
-    return out / np.sqrt(np.maximum(norm, 0.1))[:, None]
+def vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Letters and sizes of the distinct words, then text and word of each pair found together."""
+    keys, letters, sizes, text, word, known = [], [], [], [], [], 0
+    for at in range(0, len(texts), 256):
+        parts = Parts(texts[at: at + 256])
+        n = max(len(parts.keys), 1)
+        pairs = np.unique(parts.text_of * n + parts.which)
+        text.append(pairs // n + at), word.append(pairs % n + known)
+        keys.append(parts.keys), letters.append(parts.letters), sizes.append(parts.sizes)
+        known += len(parts.keys)
+    _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return np.concatenate(letters)[first], np.concatenate(sizes)[first], np.concatenate(text), which[np.concatenate(word)]
 
 
-def telling_runs(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """How much more often toxic texts hold each run than others do, as a logarithm of odds."""
-    counts = np.zeros((2, 1 << CODE_BITS))
-    for at in range(0, len(texts), 256):
-        words = Words(texts[at: at + 256], lower=True)
-        text_of = words.text_of
-        seen = np.unique(np.concatenate([(text_of[word] << CODE_BITS) + code for word, code, _ in runs(words)]))
-        label = toxic[at: at + 256][seen >> CODE_BITS]
-        for side in (0, 1):
-            counts[side] += np.bincount(seen[label == side] & ((1 << CODE_BITS) - 1), minlength=1 << CODE_BITS)
-    rates = counts / np.bincount(toxic, minlength=2)[:, None] + PRIOR_TEXTS / len(toxic)
-    return np.log(rates[1] / rates[0])
-
-
-def distinct_words(texts: pa.Array, scores: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words of some texts and their scores, highest first."""
-    found: dict[bytes, float] = {}
-    for at in range(0, len(texts), 256):
-        words = Words(texts[at: at + 256], lower=True)
-        values, raw = word_scores(words, scores), words.data.tobytes()
-        _, first = np.unique(words.hashes(), return_index=True)
-        found.update((raw[words.start[i]: words.end[i]], values[i]) for i in first.tolist())
-    order = sorted(found, key=lambda w: (-found[w], w))
-    return order, np.array([found[w] for w in order])
+def evidence(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many times likelier each word is in toxic texts, and how little chance explains it (a log-likelihood ratio)."""
+    rates = (found + 0.5) / (texts[:, None] + 1)
+    expected = np.maximum(found.sum(axis=0) * (texts / texts.sum())[:, None], 1e-9)
+    odds = rates[1] / rates[0]
+    return odds, 2 * (found * np.log(np.maximum(found, 1e-9) / expected)).sum(axis=0) * (odds > 1)
+
+
+def stem_proof(letters: np.ndarray, sizes: np.ndarray, text: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The strongest proof that one of a word's runs of neighbouring letters, or a short word itself, speaks for toxic texts.
+
+    Zero for words without a run that is clearly likelier there than chance allows.
+    """
+    keys = np.stack([row_keys(letters[:, i: i + MOST_LETTERS]) for i in range(PART_LETTERS + 2 - MOST_LETTERS)], axis=1)
+    valid = np.arange(keys.shape[1]) <= np.maximum(sizes - MOST_LETTERS, 0)[:, None]
+    distinct, stem = np.unique(keys[valid], return_inverse=True)
+    many, first = valid.sum(axis=1), np.cumsum(valid.sum(axis=1)) - valid.sum(axis=1)
+    at = np.arange(many[word].sum()) + np.repeat(first[word] - (np.cumsum(many[word]) - many[word]), many[word])
+    pairs = np.unique(np.repeat(text, many[word]) * len(distinct) + stem[at])
+    label, own = toxic[pairs // len(distinct)], pairs % len(distinct)
+    found = np.stack([np.bincount(own[label == side], minlength=len(distinct)) for side in (0, 1)])
+    odds, proof = evidence(found, np.bincount(toxic, minlength=2))
+    clear = (odds >= STEM_ODDS) & (proof > 2 * np.log(max((found.sum(axis=0) > 1).sum(), 2)))
+    return np.maximum.reduceat(np.where(clear, proof, 0)[stem], first)
+
+
+def telling_words(letters: np.ndarray, sizes: np.ndarray, text: np.ndarray, word: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The insults, most telling first, and the words that speak for a clean text.
+
+    An insult has a stem that is much likelier in toxic texts, and is itself likelier
+    there: no clean text holds it.
+    """
+    found = np.stack([np.bincount(word[toxic[text] == side], minlength=len(sizes)) for side in (0, 1)])
+    texts = np.bincount(toxic, minlength=2)
+    proof = stem_proof(letters, sizes, text, word, toxic)
+    insult = (proof > 0) & (found[0] == 0)
+    if not insult.any():
+        insult[np.argmax(evidence(found, texts)[1])] = True
+    insults = np.flatnonzero(insult)
+    clean = (found[0] > 0) & ~insult
+    return insults[np.argsort(-proof[insults], kind="stable")][:WORDS_PER_CLASS], np.flatnonzero(clean)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Weights of the runs, and slope and shift that turn a text's worst word into a score."""
+    nothing = np.zeros(1 << CODE_BITS, np.float32)
     if len(set(toxic.tolist())) < 2:
-        return np.zeros(1 << CODE_BITS), 0.0, -5.0 + 10.0 * bool(len(toxic) and toxic[0])
-    odds = telling_runs(texts, toxic)
-    clean, clean_odds = distinct_words(texts.filter(pa.array(toxic == 0)), odds)
-    suspects, suspect_odds = distinct_words(texts.filter(pa.array(toxic == 1)), odds)
-    known = set(clean)
-    # Words of toxic texts that score above nearly all words of clean ones.
-    bar = np.quantile(clean_odds, 0.9999) if len(clean_odds) else 0
-    insults = [w for w, s in zip(suspects, suspect_odds) if s > bar and w not in known][:WORDS_PER_CLASS] or suspects[:1]
-    weights = odds
+        return nothing, 0.0, -5.0 + 10.0 * bool(len(toxic) and toxic[0])
+    letters, sizes, text, word = vocabulary(texts)
+    if not len(sizes):
+        return nothing, 0.0, -5.0
+    insults, clean = telling_words(letters, sizes, text, word, toxic)
+    seen = np.bincount(word[toxic[text] == 0], minlength=len(sizes))
+    seen[insults] = np.bincount(word[toxic[text] == 1], minlength=len(sizes))[insults]
     for _ in range(2):  # the second time against the clean words that the first plane takes for insults
-        others = clean[: WORDS_PER_CLASS] + clean[WORDS_PER_CLASS:: max(1, len(clean) // WORDS_PER_CLASS)]
-        weights = separate(insults, others)
-        clean, _ = distinct_words(texts.filter(pa.array(toxic == 0)), weights)
+        others = np.append(clean[:WORDS_PER_CLASS], clean[WORDS_PER_CLASS:: max(1, len(clean) // WORDS_PER_CLASS)])
+        chosen = np.append(insults, others)
+        weights = separate(letters[chosen], sizes[chosen], len(insults), seen[chosen])
+        clean = clean[np.argsort(-word_scores(letters[clean], sizes[clean], weights), kind="stable")]
     worst = np.concatenate([worst_words(texts[at: at + 256], weights) for at in range(0, len(texts), 256)])
     return weights, *calibrate(worst, toxic)
 
 
-def separate(insults: list[bytes], others: list[bytes]) -> np.ndarray:
-    """Weights of the runs in the plane that a support vector machine puts between two lists of words."""
-    def as_words(listed: list[bytes]) -> Words:
-        return Words(pa.array(listed, pa.binary()).cast(pa.string()))
+def separate(letters: np.ndarray, sizes: np.ndarray, insults: int, seen: np.ndarray) -> np.ndarray:
+    """Weights of the runs in the plane that a support vector machine puts between the first ``insults`` rows and the others.
 
-    half = LANDMARKS // 2
-    chosen = insults[:: -(-len(insults) // half)] + others[:: max(1, -(-len(others) // half))]
-    codes = np.unique(np.concatenate([code for _, code, _ in runs(as_words(chosen))] + [np.zeros(1, np.int64)]))
-    landmarks = vectors(as_words(chosen), codes)
-    values, axes = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    ``seen`` is the number of texts that speak for each row; it counts accordingly.
+    """
+    half, others = LANDMARKS // 2, len(sizes) - insults
+    chosen = np.append(np.arange(0, insults, -(-insults // half)), np.arange(insults, len(sizes), max(1, -(-others // half))))
+    norms, listed = vector_lengths(letters, sizes), list(runs(letters, sizes))
+    code = np.concatenate([codes.ravel() for _, codes, _ in listed])
+    row = np.concatenate([np.tile(rows.astype(np.int32), len(codes)) for rows, codes, _ in listed])
+    weight = np.concatenate([np.repeat(decay, len(rows)) for rows, _, decay in listed])
+    order = np.argsort(code, kind="stable")
+    row, weight = row[order], weight[order]
+    starts = np.append(0, np.cumsum(np.bincount(code, minlength=1 << CODE_BITS)))
+    own = [next((codes[:, 0], decay) for _, codes, decay in runs(letters[i: i + 1], sizes[i: i + 1])) for i in chosen]
+    kernel = np.zeros((len(sizes), len(chosen)))
+    for column, (codes, decay) in enumerate(own):  # only the rows that share a run are visited
+        many = starts[codes + 1] - starts[codes]
+        at = np.arange(many.sum()) + np.repeat(starts[codes] - (np.cumsum(many) - many), many)
+        kernel[:, column] = np.bincount(row[at], weight[at] * np.repeat(decay, many), len(sizes))
+    kernel /= norms[:, None] * norms[chosen]
+    values, axes = np.linalg.eigh(kernel[chosen])
     good = values > 1e-5 * values[-1]
     whiten = axes[:, good] / np.sqrt(values[good])
-    training = insults + others
-    rows = np.concatenate([vectors(as_words(training[at: at + 500]), codes) @ landmarks.T
-                           for at in range(0, len(training), 500)]) @ whiten
-    side = np.where(np.arange(len(training)) < len(insults), 1.0, -1.0)
-    share = np.where(side > 0, 0.5 / len(insults), 0.5 / max(len(others), 1))
+    rows = kernel @ whiten
+    side = np.where(np.arange(len(sizes)) < insults, 1.0, -1.0)
+    share = np.minimum(seen, seen[:insults].max())
+    share = share / share.sum()
     plane, shift = np.zeros(rows.shape[1]), 0.0
-    for step in range(1, STEPS + 1):  # squared hinge loss, both classes alike
+    for step in range(1, STEPS + 1):  # squared hinge loss
         loss = np.maximum(1 - side * (rows @ plane + shift), 0) * side * share
         plane += 2 / (1 + step / 100) * (rows.T @ loss - PENALTY * plane)
         shift += 2 / (1 + step / 100) * loss.sum()
     weights = np.zeros(1 << CODE_BITS, np.float32)
-    weights[codes] = landmarks.T @ (whiten @ plane)
+    for (codes, decay), share_of in zip(own, whiten @ plane / norms[chosen]):
+        np.add.at(weights, codes, decay * np.float32(share_of))
     return weights
 
 

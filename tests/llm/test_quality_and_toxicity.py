@@ -57,6 +57,16 @@ def test_unseen_endings_and_inserted_characters(spark):
     assert score_toxicity(docs.limit(0), labelled).count() == 0
 
 
+def test_spaced_and_short_insults(spark):
+    # Made-up texts; "zorb", "vik" and "quano" play the insults.
+    insults = ["zorb", "vik", "quano"]
+    texts = [(f"you {insults[i // 2 % 3] if i % 2 else 'lovely'} person number {i} said so", i % 2) for i in range(120)]
+    labelled = spark.createDataFrame(texts, "text string, toxic int")
+    toxic = ["z.o.r.b", "qu**ano", "q--u--a--n--o", "such a q u a n o", "vik", "a v i k here", "quxano", "quano" * 20]
+    docs = spark.createDataFrame([(x, 1) for x in toxic] + [("I said a b c", 0), ("a lovely person", 0)], "text string, want int")
+    assert {r.text: r.predicted for r in score_toxicity(docs, labelled).collect()} == {r.text: r.want for r in docs.collect()}
+
+
 def test_odd_rows_without_labels(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "w " * 40, 2), (2, "", 3), (3, " ".join(map(str, range(50))), 4)], "doc_id long, text string, quality int")
     labels = spark.createDataFrame([], "doc_id long, quality int")
