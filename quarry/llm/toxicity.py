@@ -36,8 +36,10 @@ WORDS_PER_CLASS = 4000
 LANDMARKS = 800
 STEPS = 400
 PENALTY = 1e-4
-#: How many times likelier in toxic texts a stem of insults is.
+#: How many times likelier in toxic texts a stem of insults is, and an insult itself; from where on a word no longer speaks for a clean text.
 STEM_ODDS = 4
+INSULT_ODDS = 16
+DOUBTFUL_ODDS = 8
 
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = _LETTER[128:192] = True  # the last byte stands for a character of two
@@ -196,16 +198,18 @@ def telling_words(letters: np.ndarray, sizes: np.ndarray, text: np.ndarray, word
     """The insults, most telling first, and the words that speak for a clean text.
 
     An insult has a stem that is much likelier in toxic texts, and is itself likelier
-    there: no clean text holds it.
+    there. Clean texts may hold it too, as a quotation or by a wrong label. Words
+    between the two are neither.
     """
     found = np.stack([np.bincount(word[toxic[text] == side], minlength=len(sizes)) for side in (0, 1)])
     texts = np.bincount(toxic, minlength=2)
+    odds = found[1] / texts[1] / np.maximum(found[0] / texts[0], 1e-9)
     proof = stem_proof(letters, sizes, text, word, toxic)
-    insult = (proof > 0) & (found[0] == 0)
+    insult = (proof > 0) & (odds >= INSULT_ODDS)
     if not insult.any():
         insult[np.argmax(evidence(found, texts)[1])] = True
     insults = np.flatnonzero(insult)
-    clean = (found[0] > 0) & ~insult
+    clean = (found[0] > 0) & ~insult & (odds < DOUBTFUL_ODDS)
     return insults[np.argsort(-proof[insults], kind="stable")][:WORDS_PER_CLASS], np.flatnonzero(clean)
 
 

@@ -67,6 +67,14 @@ def test_spaced_and_short_insults(spark):
     assert {r.text: r.predicted for r in score_toxicity(docs, labelled).collect()} == {r.text: r.want for r in docs.collect()}
 
 
+def test_insults_quoted_in_clean_texts(spark):
+    # Made-up texts; "blorfen" and "quano" play the insults, each found in one text labelled clean.
+    texts = [(f"you {('blorfen', 'quano')[i // 2 % 2] if i % 2 else 'lovely'} person number {i} said so", i % 2) for i in range(120)]
+    labelled = spark.createDataFrame(texts + [("they said blorfen to me", 0), ("they said quano to me", 0)], "text string, toxic int")
+    docs = spark.createDataFrame([("a blorfen", 1), ("a quano", 1), ("they said so to me", 0)], "text string, want int")
+    assert {r.text: r.predicted for r in score_toxicity(docs, labelled).collect()} == {r.text: r.want for r in docs.collect()}
+
+
 def test_odd_rows_without_labels(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "w " * 40, 2), (2, "", 3), (3, " ".join(map(str, range(50))), 4)], "doc_id long, text string, quality int")
     labels = spark.createDataFrame([], "doc_id long, quality int")
