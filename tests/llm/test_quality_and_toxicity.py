@@ -4,9 +4,10 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from quarry.llm.quality_rules import document_quality, judge
+from quarry.llm.quality_rules import document_quality, judge, threshold
 from quarry.llm.toxicity import document_toxicity, score_toxicity
 from tests.llm.brute import words
 
@@ -37,6 +38,24 @@ def test_rule_counts_and_verdicts(spark, request, folder):
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.3 * len(bad)
 
 
+def test_rare_kinds_of_junk_are_found():
+    scores = np.append(np.linspace(0.3, 0.5, 2000), np.append(np.full(199, 0.4), 0.9))
+    assert threshold(scores, np.arange(2200) < 2000) < 0.9
+    assert threshold(np.append(scores[:2000], np.full(200, 0.4)), np.arange(2200) < 2000) == np.inf
+
+
+def test_unusual_combinations_are_found(spark):
+    # Made-up texts: good ones have short words and no symbols, or long words and many; bad ones short words and many.
+    def text(i, size, symbols):
+        return " ".join(("#" if k < symbols else "a") + f"{i * 40 + k:0{size}d}" for k in range(40))
+
+    rows = [(i, text(i, 6 + i // 2 % 2, 0) if i % 2 else text(i, 16 + i // 2 % 2, 30 + i // 2 % 5), 1) for i in range(1200)]
+    rows += [(i, text(i, 6 + i % 2, 14), 0) for i in range(1200, 1206)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = {r.doc_id: r.kept for r in judge(docs.drop("quality"), docs).collect()}
+    assert sum(kept[i] for i in range(1200)) >= 1190 and not any(kept[i] for i in range(1200, 1206))
+
+
 def test_held_out_toxicity(spark, sf001):
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     got = document_toxicity(spark, sf001).collect()
