@@ -8,7 +8,10 @@ way, so that one very long conversation spreads over all tasks.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from fractions import Fraction
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,29 +27,106 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def fault(arguments: object, schema: dict) -> str | None:
-    """The first rule of a JSON schema (types, properties, required, enum, items) that a value breaks."""
+#: Keywords of a JSON schema that hold one schema, a list of them, or some by name; those with a plain value; those that check nothing.
+ONE, LISTED, NAMED = {"items", "additionalProperties", "not"}, {"anyOf", "oneOf", "allOf"}, {"properties", "$defs", "definitions"}
+PLAIN = {"type", "enum", "const", "required", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength",
+         "maxLength", "pattern", "minItems", "maxItems", "uniqueItems", "minProperties", "maxProperties", "$ref"}
+NOTES = {"title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly", "$schema", "$comment"}
+
+
+def supported(schema: object) -> bool:
+    """Whether :func:`fault` checks all that a schema asks for."""
+    if isinstance(schema, bool):
+        return True
+    if not isinstance(schema, dict) or schema.keys() - ONE - LISTED - NAMED - PLAIN - NOTES:
+        return False
+    inner = [schema[k] for k in ONE & schema.keys()]
+    inner += [x for k in LISTED & schema.keys() for x in schema[k]] + [x for k in NAMED & schema.keys() for x in schema[k].values()]
+    return all(map(supported, inner)) and str(schema.get("$ref", "#"))[:1] == "#"
+
+
+@lru_cache(1024)
+def read_schema(text: str) -> dict | bool | None:
+    """The schema, or nothing if it can't be read or asks for more than is checked."""
+    try:
+        schema = json.loads(text)
+        return schema if supported(schema) else None
+    except (ValueError, TypeError, AttributeError, RecursionError):
+        return None
+
+
+def referred(root: dict, path: str) -> dict | bool:
+    """The part of a schema that a reference such as ``#/$defs/place`` names."""
+    for name in path.split("/")[1:]:
+        name = name.replace("~1", "/").replace("~0", "~")
+        root = root[int(name)] if isinstance(root, list) else root[name]
+    return root
+
+
+def outside(value: object, schema: dict) -> str | None:
+    """The first limit on size or form that a value breaks."""
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        broken = {"minimum": lambda x: value < x, "maximum": lambda x: value > x, "exclusiveMinimum": lambda x: value <= x,
+                  "exclusiveMaximum": lambda x: value >= x, "multipleOf": lambda x: Fraction(str(value)) % Fraction(str(x)) != 0}
+    elif isinstance(value, str):
+        broken = {"minLength": lambda x: len(value) < x, "maxLength": lambda x: len(value) > x, "pattern": lambda x: not re.search(x, value)}
+    elif isinstance(value, list):
+        broken = {"minItems": lambda x: len(value) < x, "maxItems": lambda x: len(value) > x,
+                  "uniqueItems": lambda x: x and len(set(map(canonical, value))) < len(value)}
+    elif isinstance(value, dict):
+        broken = {"minProperties": lambda x: len(value) < x, "maxProperties": lambda x: len(value) > x}
+    else:
+        broken = {}
+    return next((name for name, breaks in broken.items() if name in schema and breaks(schema[name])), None)
+
+
+def fault(arguments: object, schema: dict | bool, root: dict | bool | None = None) -> str | None:
+    """The first rule of a JSON schema that a value breaks; ``root`` is the whole schema, for references."""
+    root = schema if root is None else root
+    if isinstance(schema, bool):
+        return None if schema else "unknown"
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
     if kinds and not any(isinstance(arguments, TYPES[k]) and not (isinstance(arguments, bool) and k in ("integer", "number")) for k in kinds):
         return "type"
     if "enum" in schema and canonical(arguments) not in map(canonical, schema["enum"]):
         return "enum"
+    if "const" in schema and canonical(arguments) != canonical(schema["const"]):
+        return "const"
+    if found := outside(arguments, schema):
+        return found
+    if "$ref" in schema and (found := fault(arguments, referred(root, schema["$ref"]), root)):
+        return found
+    for part in schema.get("allOf", []):
+        if found := fault(arguments, part, root):
+            return found
+    for name, fits in (("anyOf", lambda n: n > 0), ("oneOf", lambda n: n == 1)):
+        if name in schema and not fits(sum(fault(arguments, part, root) is None for part in schema[name])):
+            return name
+    if "not" in schema and fault(arguments, schema["not"], root) is None:
+        return "not"
     if isinstance(arguments, list) and "items" in schema:
-        return next((f"{i}.{found}" for i, item in enumerate(arguments) if (found := fault(item, schema["items"]))), None)
+        return next((f"{i}.{found}" for i, item in enumerate(arguments) if (found := fault(item, schema["items"], root))), None)
     if isinstance(arguments, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in arguments:
                 return f"{name}.missing"
         for name in sorted(arguments):
-            if name not in known and schema.get("additionalProperties") is False:
-                return f"{name}.unknown"
-            if name in known and (found := fault(arguments[name], known[name])):
+            if found := fault(arguments[name], known.get(name, others), root):
                 return f"{name}.{found}"
     return None
 
 
+def broken_rule(arguments: object, text: str) -> str | None:
+    """The first rule of a schema given as text that a value breaks, or ``schema`` if that can't be told."""
+    schema = read_schema(text)
+    try:
+        return "schema" if schema is None else fault(arguments, schema)
+    except (ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError, re.error):
+        return "schema"
+
+
 def steps(calls: DataFrame) -> DataFrame:
     """``(conv_id, call_id, step)`` of the calls whose needs can be met; those in a circle are left out.
 
@@ -70,21 +150,36 @@ def steps(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call: ``(conv_id, call_id, turn, step, problem, message)``.
+    """One row per call, and per result that belongs to none: ``(conv_id, call_id, turn, step, problem, message)``.
 
     ``calls(conv_id, call_id, turn, name, arguments, needs)``, ``results(conv_id,
     call_id, content)`` and ``schemas(name, schema)`` hold JSON as text. ``message``
     is the canonical JSON of the call with its result. ``problem`` names the first
     fault: ``arguments`` (no JSON), ``tool`` (no such schema), ``order`` (needs a
-    missing call or itself), ``result`` (none), or the argument and the rule it breaks.
-    Repeated calls and results count once; of several results the least text is taken.
+    missing call or itself), ``result`` (none), ``schema`` (it can't be read or asks for
+    more than is checked), or the argument and the rule it breaks. A call without an
+    identifier has the problem ``identifier``. Equal calls and equal results count once;
+    of several results the least text is taken, and the others are rows with the problem
+    ``repeated``. A result without a call is a row with the problem ``call``.
     """
     checkpoint_root(calls.sparkSession)
     key = ["conv_id", "call_id"]
-    calls = calls.select(*key, "turn", "name", "arguments", "needs").where("conv_id IS NOT NULL AND call_id IS NOT NULL").distinct().checkpoint()
-    answered = results.groupBy(*key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    named = "conv_id IS NOT NULL AND call_id IS NOT NULL"
+    every = calls.select(*key, "turn", "name", "arguments", "needs").distinct().checkpoint()
+    calls, nameless = every.where(named), every.where(f"NOT ({named})")
+    results = results.select(*key, "content").distinct().checkpoint()
+    answered = results.where(named).groupBy(*key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     linked = (calls.join(answered, key, "left").join(steps(calls), key, "left")
               .join(schemas.groupBy("name").agg(F.min("schema").alias("schema")), "name", "left"))
+    # Rows without an identifier stay out of the joins, where they would all meet in one task.
+    called = calls.select(*key).distinct().withColumn("called", F.lit(True))
+    spare = results.where(named).join(called, key, "left").join(answered.withColumnRenamed("content", "taken"), key, "left")
+    spare = spare.withColumn("given", F.when(F.isnull("called"), "call").when(~F.col("content").eqNullSafe(F.col("taken")), "repeated"))
+    unlinked = [nameless.withColumn("given", F.lit("identifier")), spare.where("given IS NOT NULL").drop("called", "taken", "answered"),
+                results.where(f"NOT ({named})").withColumn("given", F.lit("call"))]
+    linked = linked.withColumn("given", F.lit(None).cast("string"))
+    for rows in unlinked:
+        linked = linked.unionByName(rows, allowMissingColumns=True)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +189,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
                     arguments, problem = json.loads(row["arguments"] or ""), None
                 except ValueError:
                     arguments, problem = row["arguments"], "arguments"
+                problem = row["given"] or problem
                 if row["schema"] is None:
                     problem = problem or "tool"
-                problem = problem or fault(arguments, json.loads(row["schema"]))
+                problem = problem or broken_rule(arguments, row["schema"])
                 problem = problem or ("order" if row["step"] is None else None if row["answered"] else "result")
                 problems.append(problem)
                 messages.append(canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}))

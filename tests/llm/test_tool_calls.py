@@ -2,7 +2,7 @@
 
 import json
 
-from quarry.llm.tool_calls import link_tool_calls
+from quarry.llm.tool_calls import broken_rule, link_tool_calls
 
 SCHEMA = json.dumps({"type": "object", "required": ["n"], "additionalProperties": False,
                      "properties": {"n": {"type": "integer"}, "unit": {"enum": ["km", "m"]}, "list": {"type": "array", "items": {"type": "string"}}}})
@@ -20,6 +20,10 @@ def test_links_order_and_faults(spark):
     calls = spark.createDataFrame(calls, "conv_id long, call_id string, turn int, name string, arguments string, needs array<string>")
     results = spark.createDataFrame(results, "conv_id long, call_id string, content string")
     rows = link_tool_calls(calls, results, schemas).collect()
+    unlinked = [r for r in rows if r.problem in ("call", "repeated", "identifier")]
+    assert sorted((r.problem, str(r.conv_id), r.call_id, json.loads(r.message)["result"]) for r in unlinked) == [
+        ("call", "2", "orphan", "r"), ("call", "None", "d", "r"), ("identifier", "None", "z", None), ("repeated", "1", "a", "s")]
+    rows = [r for r in rows if r not in unlinked]
     got = {(r.conv_id, r.call_id): r for r in rows}
     assert len(rows) == len(got) == 16
     assert {k: r.problem for k, r in got.items()} == {
@@ -28,4 +32,14 @@ def test_links_order_and_faults(spark):
         (2, "e"): "tool", (2, "u"): "unit.enum"}
     assert [got[1, x].step for x in "abcd"] == [0, 1, 2, 0]
     assert got[1, "a"].message == '{"arguments":{"n":2,"unit":"km"},"id":"a","name":"f","result":"ra"}'
-    assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+    assert {r.problem for r in link_tool_calls(calls.limit(0), results, schemas).collect()} == {"call"}
+    assert link_tool_calls(calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_schema_keywords():
+    cases = [({"minimum": 3}, 2, "minimum"), ({"multipleOf": 0.1}, 0.3, None), ({"pattern": "^a"}, "ba", "pattern"), ({"minLength": 2}, "a", "minLength"),
+             ({"const": 1}, 2, "const"), ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, 1, "anyOf"), ({"oneOf": [{"minimum": 1}, {"minimum": 2}]}, 3, "oneOf"),
+             ({"$defs": {"n": {"maximum": 1}}, "items": {"$ref": "#/$defs/n"}}, [1, 2], "1.maximum"), ({"additionalProperties": {"type": "string"}}, {"x": 1}, "x.type"),
+             ({"uniqueItems": True}, [1, 1], "uniqueItems"), ({"not": {"type": "null"}}, None, "not"), ({"contains": {}}, [], "schema"), ({"$ref": "#"}, 1, "schema")]
+    assert [broken_rule(value, json.dumps(schema)) for schema, value, _ in cases] == [want for _, _, want in cases]
+    assert broken_rule(1, "{") == "schema"
