@@ -62,10 +62,10 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text ``i``
     are those from ``first[i]`` up to ``first[i + 1]``, its bytes those from
-    ``offsets[i]`` up to ``offsets[i + 1]``.
+    ``offsets[i]`` up to ``offsets[i + 1]``. ``between`` marks the bytes that part words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         _, offsets, data = texts.buffers()
         ends = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8) if len(texts) else np.zeros(1, np.int64)
@@ -73,7 +73,7 @@ class Words:
         self.data = np.frombuffer(data, np.uint8, size, int(ends[0])) if size else np.zeros(0, np.uint8)
         self.data = LOWER[self.data] if lower else self.data
         self.offsets = ends - ends[0]
-        self.inside = ~SPACE[self.data]
+        self.inside = ~between[self.data]
         opens, closes = self.inside.copy(), self.inside.copy()
         opens[1:] &= ~self.inside[:-1]
         closes[:-1] &= ~self.inside[1:]
