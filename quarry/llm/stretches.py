@@ -26,15 +26,18 @@ class Stretches:
     """The stretches of every text of an Arrow string column, equal ones found by a 64-bit hash.
 
     Stretch ``i`` equals the distinct stretch ``which[i]``; those of text ``t`` are those
-    from ``first[t]`` up to ``first[t + 1]``. A null text has none.
+    from ``first[t]`` up to ``first[t + 1]``. A null text has none. With ``only_spaces``,
+    none begins with white space other than a space, unless its text does.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, only_spaces: bool = False):
         words = Words(texts)
         self.data, self.offsets = words.data, words.offsets
         size = len(self.data)
         opens = np.zeros(size + 1, bool)
         opens[words.end[~after_wide_space(self.data, words.end)]] = True
+        if only_spaces:
+            opens[:size] &= self.data == 0x20
         opens[self.offsets] = True
         self.start = np.flatnonzero(opens[:size])
         self.end = np.append(self.start[1:], size)[: len(self.start)]
