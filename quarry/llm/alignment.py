@@ -30,8 +30,8 @@ from quarry.llm.words import span_hashes, text_chunks
 from quarry.session import apply_runtime_settings, work_dir
 from quarry.tables import TableSet
 
-BLOCK_BYTES = 4 << 20
-KNOWN_WINDOWS = 500_000
+BLOCK_BYTES = 2 << 20
+KNOWN_WINDOWS = 300_000
 SPACE_MARK = "▁"
 DOCUMENT = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
             ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("n_pairs", pa.int64())]
