@@ -1,6 +1,6 @@
 """Payment reports and the month-partitioned payment table.
 
-The table keeps one folder ``month=YYYY_MM`` per month of a fixed span
+The table keeps a folder ``month=YYYY_MM`` for each month of a fixed span
 (January to July 2022 by default). Rows outside the span are never written;
 :func:`payments_outside_partitions_of` lists them. A date-range read adds the
 matching ``month`` bounds to its filter so that Spark prunes the folders it
@@ -11,11 +11,11 @@ does not need (``PartitionFilters`` in the plan) on top of the pushed
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sinks import parts
 from quarry.sources import storage
 from quarry.tables import TableSet
 
@@ -58,8 +58,8 @@ def write_monthly_partitions(payment: DataFrame, table_path: str, first: dt.date
     Rows are shuffled on (month, a hash of ``payment_id`` modulo a salt), so
     every month is spread over several writer tasks (a large month is never
     funnelled into one) while each task writes one file into one month,
-    instead of every input task writing a small file into every month. The
-    table is written beside the target and swapped in when complete.
+    instead of every input task writing a small file into every month. All
+    months come into force at once.
     """
     months = len(month_keys(first, end))
     salts = max(1, -(-int(payment.sparkSession.conf.get("spark.sql.shuffle.partitions")) // months))
@@ -67,14 +67,12 @@ def write_monthly_partitions(payment: DataFrame, table_path: str, first: dt.date
             .withColumn("month", month_key(F.col("payment_date")))
             .repartition(months * salts, "month", F.pmod(F.xxhash64("payment_id"), F.lit(salts)))
             .sortWithinPartitions("month"))
-    staging = f"{table_path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    storage.write_then_replace(lambda path: rows.write.mode("errorifexists").partitionBy("month").parquet(path),
-                               staging, table_path)
+    parts.write_parts(rows, table_path, "month")
 
 
 def stored_payments(spark: SparkSession, table_path: str) -> DataFrame:
     """The partitioned table with its ``month``; no rows when no payment is stored."""
-    return spark.read.schema(f"{PAYMENT_DDL}, month string").parquet(storage.current_dir(table_path))
+    return parts.read_parts(spark, table_path, PAYMENT_DDL, "month")
 
 
 def payments_outside_partitions_of(payment: DataFrame, first: dt.date = FIRST_MONTH,
@@ -100,19 +98,14 @@ def read_payments_in_range(spark: SparkSession, table_path: str, start: str, end
 def replace_month(spark: SparkSession, table_path: str, month: str, rows: DataFrame) -> None:
     """Restate one month: the partition ends up holding exactly ``rows``.
 
-    The new rows are written to a hidden staging folder inside the table and
-    swapped in for ``month=<month>``; a failed write leaves the old partition
-    in place, other months are never touched, and an empty ``rows`` leaves an
-    empty month. The replaced partition is kept in a hidden ``_replaced-``
-    folder of the table, which partition discovery skips.
+    The new rows are written beside the old ones and then take their place in the
+    table's listing: a failed or killed rewrite leaves the old month in place, other
+    months are never touched, and empty ``rows`` leave an empty month.
     """
     outside = rows.filter(month_key(F.col("payment_date")) != F.lit(month)).limit(1).collect()
     if outside:
         raise ValueError(f"row outside month {month}: {outside[0]}")
-    staging = storage.join(table_path, f"_staging-{uuid.uuid4().hex[:12]}")
-    storage.write_then_replace(lambda path: rows.select(*PAYMENT_COLUMNS).write.mode("errorifexists").parquet(path),
-                               staging, storage.join(table_path, f"month={month}"),
-                               storage.join(table_path, f"_replaced-{uuid.uuid4().hex[:12]}", f"month={month}"))
+    parts.write_parts(rows.select(*PAYMENT_COLUMNS).withColumn("month", F.lit(month)), table_path, "month", [month])
 
 
 def partition_summary(spark: SparkSession, table_path: str, months: list[str] | None = None) -> DataFrame:

@@ -1,42 +1,37 @@
 """Sales jobs: extract pages to the raw zone, stage them as Avro, and report.
 
 Extraction (per store and day): page through the service, save every page
-before the stop as ``sales_<date>_<page>.json`` and replace the day's raw
-folder. Staging (per day): read the day's JSON pages, check every element
-against the record schema, and only when the whole day conforms write one
-Avro file per page (same stem, same record order) and replace the day's
-staged folder. Both jobs write into a hidden work folder first and publish
-each day by folder swap, so a failed run leaves the old files in place and a
-rerun produces the same files.
-
-Per-run intermediate tables (checked elements, summaries) are written once
-to the work folder and read back, so no later action recomputes the JSON
-parsing or re-reads the service.
+before the stop as ``sales_<date>_<page>.json``. Staging (per day): read the
+day's JSON pages, check every element against the record schema, and only when
+the whole day conforms write one Avro file per page (same stem, same record
+order). Both jobs write to folders of their own run and then publish all their
+days at once, so a failed or killed run leaves the old files in force.
+
+Checked elements are written once to the work folder and read back, so no later
+action parses the JSON again.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.session import apply_runtime_settings, work_dir
 from quarry.sinks import files as sink
+from quarry.sinks import parts
 from quarry.sources import raw_zone, sales_service, storage, zones
-from quarry.sources.avro import SALE_SCHEMA, avro_format, fields_of, schema_json, spark_schema_ddl
+from quarry.sources.avro import (
+    SALE_SCHEMA, avro_format, fields_of, same_record_schema, schema_json, spark_schema_ddl, stored_schema)
 
 DAY = ["store_id", "sale_date"]
 LOG_DDL = ("store_id bigint, sale_date string, pages_saved int, stage_success boolean, files_converted int, "
            "staged_records bigint")
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex[:16]
-
-
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet and return a read of it (cuts lineage, no recompute)."""
     df.write.mode("errorifexists").parquet(path)
@@ -56,7 +51,7 @@ def _check_requests(requests: DataFrame) -> None:
 
 def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, token: str | None,
                   requests: DataFrame | None = None, on_error: str = "stop") -> DataFrame:
-    """Save every page before each request's stop as a raw JSON file, replacing the day's folder.
+    """Save every page before each request's stop as a raw JSON file, in place of the day's earlier ones.
 
     ``responses``: the service's answers ``store_id, sale_date, page, status,
     body``; ``requests``: ``store_id, sale_date`` (default: every store × every
@@ -78,30 +73,29 @@ def extract_sales(spark: SparkSession, responses: DataFrame, raw_root: str, toke
     derived = requests is None
     if derived:
         requests = sales_service.all_requests(responses)
-    tables = work_dir(spark, "extract")
-    run_id = _run_id()
-    files = zones.work_dir(raw_root, run_id)
-    requests = _materialise(requests.select(*DAY).distinct(), f"{tables}/requests")
+    requests = _materialise(requests.select(*DAY).distinct(), f"{work_dir(spark, 'extract')}/requests")
     _check_requests(requests)
     saved, stops = sales_service.scan(responses, requests, restrict_responses=not derived)
-    stops = _materialise(stops, f"{tables}/stops")
     if on_error == "fail":
         broken = stops.filter(F.col("stop_reason") != "empty").limit(1).collect()
         if broken:
             b = broken[0]
             raise RuntimeError(f"paging of store {b['store_id']} on {b['sale_date']} stopped at page "
                                f"{b['stop_page']}: {b['stop_reason']}")
-    sink.write_page_files(saved, f"{files}/pages", spread=False).write.parquet(f"{tables}/written")
-    published = sink.publish_days(stops.withColumnRenamed("pages_saved", "files"), f"{files}/pages",
-                                  raw_root, zones.RAW, run_id)
-    summary = stops.join(published, DAY).select(
+    return save_pages(spark, saved, stops, raw_root)
+
+
+def save_pages(spark: SparkSession, saved: DataFrame, stops: DataFrame, raw_root: str) -> DataFrame:
+    """Write the saved pages of every request in ``stops`` and publish their days; see :func:`extract_sales`."""
+    run = parts.new_run()
+    sink.write_page_files(saved, raw_root, run).write.format("noop").mode("overwrite").save()
+    parts.publish(spark, zones.listings(raw_root, zones.RAW), raw_zone.DAY_DDL, stops.withColumn("run", F.lit(run)))
+    output_path = zones.day_dir_col(raw_root, zones.RAW, F.lit(run))
+    return stops.select(
         *DAY, F.lit(True).alias("success"),
         F.when(F.col("pages_saved") == 0, F.lit("No data found"))
-        .otherwise(F.concat(F.lit("Data saved to "), F.col("output_path"))).alias("message"),
-        "pages_saved", "output_path")
-    result = _materialise(summary, f"{tables}/summary")
-    storage.delete_dir(files)  # this run's staging folders, emptied by the swaps
-    return result
+        .otherwise(F.concat(F.lit("Data saved to "), output_path)).alias("message"),
+        "pages_saved", output_path.alias("output_path"))
 
 
 def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
@@ -109,18 +103,13 @@ def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
 
     ``pages``: ``store_id, sale_date, page, payload``. Returns one row per
     written file with the number of elements of its top-level array (null
-    when the page is not an array). Nothing but the page files stays in
-    ``root``.
+    when the page is not an array).
     """
     apply_runtime_settings(spark)
-    tables = work_dir(spark, "pages")
-    run_id = _run_id()
-    files = zones.work_dir(root, run_id)
-    pages = _materialise(pages.select(*DAY, "page", "payload"), f"{tables}/input")
-    sink.write_page_files(pages, f"{files}/pages").write.parquet(f"{tables}/written")
-    days = pages.groupBy(*DAY).agg(F.count(F.lit(1)).alias("files"))
-    sink.publish_days(days, f"{files}/pages", root, zones.RAW, run_id).write.parquet(f"{tables}/published")
-    storage.delete_dir(files)  # this run's staging folders, emptied by the swaps
+    run = parts.new_run()
+    pages = _materialise(pages.select(*DAY, "page", "payload"), f"{work_dir(spark, 'pages')}/input")
+    sink.write_page_files(sink.spread(pages), root, run).write.format("noop").mode("overwrite").save()
+    parts.publish(spark, zones.listings(root, zones.RAW), raw_zone.DAY_DDL, pages.select(*DAY).distinct().withColumn("run", F.lit(run)))
     elements = F.array_size(J.array_elements(J.parse(F.col("payload")))).cast("int")
     return pages.select(*DAY, zones.page_file_col("json").alias("file_name"), elements.alias("elements"))
 
@@ -130,78 +119,47 @@ def json_page_sink(spark: SparkSession, pages: DataFrame, root: str) -> DataFram
 
 
 def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFrame | None = None,
-                schema: dict | None = None, clear_invalid: bool = False) -> DataFrame:
+                schema: dict | None = None) -> DataFrame:
     """Convert each day's raw JSON pages into Avro files under ``schema`` (default ``Sale``).
 
     A day is staged only when every page is a JSON array and every element
     conforms; it is then published whole, one ``<stem>.avro`` per JSON file.
-    An invalid day stages nothing and keeps its earlier staged files (or,
-    with ``clear_invalid``, is published empty). A day without pages
-    publishes an empty folder and succeeds. ``days`` lists the (store, day)
-    folders to stage; by default every day folder of the raw zone. Failing elements are written to ``<stg_root>/_quarantine/<run>``.
-    Returns one row per day: ``store_id, sale_date, success,
-    files_converted, staged_records, output_dir``.
+    An invalid day stages nothing and keeps its earlier staged files. A day
+    without pages has no staged files and succeeds. ``days`` lists the (store,
+    day) pairs to stage; by default every day of the raw zone. Failing elements
+    are written to ``<stg_root>/_quarantine/<run>``. Returns one row per day:
+    ``store_id, sale_date, success, files_converted, staged_records, output_dir``.
     """
     zones.check_roots(raw_root, stg_root)
     apply_runtime_settings(spark)
     schema = schema or SALE_SCHEMA
-    fields = [f.name for f in fields_of(schema)]
-    run_id = _run_id()
-    tables = work_dir(spark, "stage")
-    run = zones.work_dir(stg_root, run_id)
-
+    run, tables = parts.new_run(), work_dir(spark, "stage")
     files = raw_zone.read_raw_files(spark, raw_root, days)
     if days is None:
-        days = raw_zone.day_folders(spark, raw_root)
+        days = raw_zone.day_folders(spark, raw_root, zones.RAW)
     elements = _materialise(
         raw_zone.checked_elements(files, schema).withColumn("stem", raw_zone.file_stem(F.col("file_name"))),
         f"{tables}/elements")
     per_day = elements.groupBy(*DAY).agg(
         F.count_distinct("file_name").alias("files"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("failures"),
-        F.count(F.when(F.col("position") > 0, 1)).alias("records"),
-        F.count(F.when(F.col("position").isNull(), 1)).alias("empty_files"))
+        F.count(F.when(F.col("position") > 0, 1)).alias("records"))
     status = (days.select(*DAY).distinct().join(per_day, DAY, "left")
               .select(*DAY, *[F.coalesce(c, F.lit(0)).alias(c)
-                              for c in ("files", "failures", "records", "empty_files")])
+                              for c in ("files", "failures", "records")])
               .withColumn("success", F.col("failures") == 0))
     status = _materialise(status, f"{tables}/status")
 
-    quarantine = raw_zone.quarantine_of(elements)
-    quarantine.write.parquet(f"{stg_root.rstrip('/')}/_quarantine/{run_id}")
-
+    raw_zone.quarantine_of(elements).write.parquet(f"{stg_root.rstrip('/')}/_quarantine/{run}")
     valid = status.filter("success").select(*DAY)
-    good = elements.join(valid, DAY, "left_semi")
-    records = good.filter(F.col("position") > 0)
-    fmt = avro_format(spark)
-    sink.write_avro_pages(records, f"{run}/avro", fmt, schema_json(schema), fields)
-    pages = good.groupBy(*DAY, "stem").agg(
-        F.coalesce(F.max(F.col("position") > 0), F.lit(False)).alias("has_records"))
-    # Pages holding [] get a header-only Avro file; it is made only when a staged day has one.
-    empty_file = None
-    if status.filter(F.col("success") & (F.col("empty_files") > 0)).limit(1).collect():
-        empty_file = _header_only_avro(spark, f"{run}/empty", fmt, schema)
-    sink.place_avro_pages(pages, f"{run}/avro", f"{run}/days", empty_file).write.parquet(f"{tables}/placed")
-
-    to_publish = status.filter(F.col("success") | F.lit(clear_invalid)).select(
-        *DAY, F.when(F.col("success"), F.col("files")).otherwise(F.lit(0)).alias("files"))
-    published = sink.publish_days(to_publish, f"{run}/days", stg_root, zones.STG, run_id)
-    summary = status.join(published, DAY, "left").select(
+    written = sink.write_avro_pages(elements.join(valid, DAY, "left_semi"), stg_root, run, schema)
+    written.write.format("noop").mode("overwrite").save()
+    parts.publish(spark, zones.listings(stg_root, zones.STG), raw_zone.DAY_DDL, valid.withColumn("run", F.lit(run)))
+    return status.select(
         *DAY, "success",
         F.when(F.col("success"), F.col("files")).otherwise(F.lit(0)).cast("int").alias("files_converted"),
         F.when(F.col("success"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("staged_records"),
-        zones.day_dir_col(stg_root, zones.STG).alias("output_dir"))
-    result = _materialise(summary, f"{tables}/summary")
-    storage.delete_dir(run)  # this run's Avro part folders and staging days, emptied by the moves
-    return result
-
-
-def _header_only_avro(spark: SparkSession, path: str, fmt: str, schema: dict) -> str:
-    """A header-only Avro file with ``schema``, copied for pages that hold ``[]``."""
-    (spark.createDataFrame([], spark_schema_ddl(schema)).coalesce(1).write
-     .format(fmt).option("avroSchema", schema_json(schema)).option("compression", "uncompressed").save(path))
-    found = [p for p in storage.list_files(path) if p.endswith(".avro")]
-    return found[0] if found else None
+        zones.day_dir_col(stg_root, zones.STG, F.lit(run)).alias("output_dir"))
 
 
 def read_staged(spark: SparkSession, stg_root: str, schema: dict | None = None,
@@ -211,56 +169,35 @@ def read_staged(spark: SparkSession, stg_root: str, schema: dict | None = None,
     Each file's writer schema is checked against ``schema`` (default
     ``Sale``) first; any other schema fails the read.
     """
-    from quarry.sources.avro import same_record_schema, writer_schema
-
     schema = schema or SALE_SCHEMA
     fields = [f.name for f in fields_of(schema)]
-    pattern = zones.zone_glob(stg_root, zones.STG)
-    listing = _list_avro(spark, pattern)
-    if listing is None:
-        return spark.createDataFrame(
-            [], f"store_id bigint, sale_date string, file_name string, position int, {spark_schema_ddl(schema)}")
 
-    expected = schema
-
-    def check(batches):
+    def checked(batches):
         for pdf in batches:
-            bad = []
-            for path in pdf["path"]:
-                found = writer_schema(storage.read_bytes(path))
-                if not same_record_schema(found, expected):
-                    bad.append(path)
-            if bad:
-                raise ValueError(f"staged file with another writer schema: {bad[0]}")
-            yield pdf.iloc[:0]
-
-    listing.select("path").mapInPandas(check, "path string").count()
-
+            held = []
+            for folder in pdf["folder"]:
+                files = [path for path in storage.list_files(folder) if path.endswith(".avro")]
+                bad = [path for path in files if not same_record_schema(stored_schema(path), schema)]
+                if bad:
+                    raise ValueError(f"staged file with another writer schema: {bad[0]}")
+                held += [folder] * bool(files)
+            yield pd.DataFrame({"folder": pd.Series(held, dtype=object)})
+
+    # Spark keeps every file of a read on the driver; their folders are fewer.
+    folders = sink.spread(raw_zone.day_folders(spark, stg_root, zones.STG, days)).mapInPandas(checked, "folder string").collect()
+    if not folders:
+        return spark.createDataFrame(
+            [], f"store_id bigint, sale_date string, file_name string, position int, {spark_schema_ddl(schema)}")
     data = (spark.read.format(avro_format(spark)).option("avroSchema", schema_json(schema))
-            .option("pathGlobFilter", "*.avro").load(pattern))
-    parts = zones.path_parts(F.col("_metadata.file_path"), zones.STG)
-    rows = data.select(parts["store_id"].alias("store_id"), parts["sale_date"].alias("sale_date"),
-                       parts["file_name"].alias("file_name"), F.col("_metadata.file_block_start").alias("__block"),
+            .option("pathGlobFilter", "*.avro").load([r[0] for r in folders]))
+    path = zones.path_parts(F.col("_metadata.file_path"), zones.STG)
+    rows = data.select(*[column.alias(name) for name, column in path.items()], F.col("_metadata.file_block_start").alias("__block"),
                        F.monotonically_increasing_id().alias("__seq"), *fields)
-    if days is not None:
-        rows = rows.join(days.select(*DAY), DAY, "left_semi")
     # A file may be read in several blocks; within one, rows are numbered in their order.
     in_file = Window.partitionBy(*DAY, "file_name").orderBy("__block", "__seq")
     return rows.select(*DAY, "file_name", F.row_number().over(in_file).alias("position"), *fields)
 
 
-def _list_avro(spark: SparkSession, pattern: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return (spark.read.format("binaryFile").option("pathGlobFilter", "*.avro").load(pattern)
-                .select("path"))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return None
-        raise
-
-
 def staged_rows(staged: DataFrame) -> DataFrame:
     """Staged records keyed as ``store_id, sale_date, page, position, <fields>``."""
     fields = [c for c in staged.columns if c not in ("store_id", "sale_date", "file_name", "position")]
@@ -278,9 +215,12 @@ def daily_run(spark: SparkSession, responses: DataFrame, root: str, token: str |
     Returns one row per request: ``store_id, sale_date, pages_saved,
     stage_success, files_converted, staged_records``.
     """
-    extracted = extract_sales(spark, responses, root, token, requests)
-    ok_days = extracted.filter("success").select(*DAY)
-    staged = stage_sales(spark, root, root, ok_days, schema)
+    return staged_days(spark, extract_sales(spark, responses, root, token, requests), root, schema)
+
+
+def staged_days(spark: SparkSession, extracted: DataFrame, root: str, schema: dict | None = None) -> DataFrame:
+    """Stage the days that were extracted well; the rows of :func:`daily_run`."""
+    staged = stage_sales(spark, root, root, extracted.filter("success").select(*DAY), schema)
     return (extracted.join(staged, DAY, "left")
             .select(*DAY, "pages_saved",
                     F.coalesce(staged["success"], F.lit(False)).alias("stage_success"),
@@ -291,12 +231,13 @@ def daily_run(spark: SparkSession, responses: DataFrame, root: str, token: str |
 def backfill(spark: SparkSession, responses: DataFrame, root: str, token: str | None,
              requests: DataFrame | None = None, days_per_chunk: int = 7, job_name: str = "backfill",
              after_chunk: Callable[[int], None] | None = None) -> DataFrame:
-    """Run :func:`daily_run` over all requests in chunks of days, resumable after any stop.
+    """Extract and stage all requests in chunks of days, resumable after any stop.
 
     Finished chunks are recorded in ``<root>/_backfill/<job_name>/done``; a
     restart with the same arguments skips the recorded days and continues.
-    Every day is published by folder swap, so a stop never leaves a day half
-    written in either zone. ``after_chunk`` is called with the chunk number
+    The responses are judged once for the whole backfill; each chunk then reads
+    only those of its own days. A chunk's days are published at once, so a stop
+    never leaves a day half written in either zone. ``after_chunk`` is called with the chunk number
     after each chunk is recorded. Returns the rows of all requested days.
     """
     if not token:
@@ -320,10 +261,10 @@ def backfill(spark: SparkSession, responses: DataFrame, root: str, token: str |
     todo = requests if done is None else requests.join(done.select(*DAY), DAY, "left_anti")
     # Chunk boundaries follow the distinct days: a dimension-sized list.
     dates = sorted(r[0] for r in todo.select("sale_date").distinct().collect())
+    saved, stops = sales_service.scan(responses, todo) if dates else (None, None)
     for number, start in enumerate(range(0, len(dates), days_per_chunk)):
-        chunk_dates = dates[start:start + days_per_chunk]
-        chunk = todo.filter(F.col("sale_date").isin(chunk_dates))
-        rows = daily_run(spark, responses, root, token, chunk)
+        own = F.col("sale_date").isin(dates[start:start + days_per_chunk])
+        rows = staged_days(spark, save_pages(spark, saved.filter(own), stops.filter(own), root), root)
         rows.write.mode("append").parquet(log)
         if after_chunk is not None:
             after_chunk(number)

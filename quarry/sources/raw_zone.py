@@ -1,7 +1,7 @@
 """Reading the raw sales zone: one JSON document per ``.json`` file.
 
-Each file is read whole (``wholetext``) so that a page is one row, keeping its
-file name and the order of its elements. The JSON is parsed once into a
+Each file is read whole, by the task that lists its folder, so that a page is one row
+with its file name and the order of its elements. The JSON is parsed once into a
 VARIANT for structure and types; the same text is also read as an array of
 element texts, which keeps each number exactly as written.
 """
@@ -11,56 +11,59 @@ from __future__ import annotations
 import posixpath
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import json as J
 from quarry.functions.records import failure_reason, field_value
+from quarry.sinks import parts
+from quarry.sinks.files import spread
 from quarry.sources import storage, zones
 from quarry.sources.avro import SALE_SCHEMA, fields_of
 
-def read_raw_files(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
-    """``store_id, sale_date, file_name, text`` for every ``*.json`` file (case-sensitive) of the zone.
+DAY_DDL = "store_id bigint, sale_date string"
+
+
+def day_folders(spark: SparkSession, root: str, zone: str, days: DataFrame | None = None) -> DataFrame:
+    """``store_id, sale_date, folder`` of these days: that of the run in force, or the day's own if it isn't listed.
+
+    By default all days, also empty ones: those listed and those that have a folder.
+    """
+    listed = parts.listed(spark, zones.listings(root, zone), DAY_DDL)
+    if days is None:
+        stores = [(int(name[len("store_"):]),) for name in storage.list_dirs(root) if name.startswith("store_")]
+
+        def found(batches):
+            for pdf in batches:
+                for store in pdf["store_id"]:
+                    names = storage.list_dirs(posixpath.dirname(zones.day_dir(root, zone, store, "day")))
+                    yield pd.DataFrame({"store_id": store, "sale_date": pd.Series(names, dtype=object)})
+
+        days = (spark.createDataFrame(stores, "store_id bigint").mapInPandas(found, DAY_DDL)
+                .unionByName(listed.select("store_id", "sale_date")).distinct())
+    return (days.select("store_id", "sale_date").join(listed, ["store_id", "sale_date"], "left")
+            .select("store_id", "sale_date", zones.day_dir_col(root, zone, F.col("run")).alias("folder")))
 
-    With ``days``, only those (store, day) folders are returned, and only
-    folders of their calendar days are listed.
+
+def list_day_files(folders: DataFrame, ext: str, read: bool = False) -> DataFrame:
+    """``store_id, sale_date, file_name, text`` of every ``*.<ext>`` file (case-sensitive) in ``folders``.
+
+    The tasks list the folders and, with ``read``, the files' text; else it is null.
     """
-    dates = None
-    if days is not None:
-        dates = [r[0] for r in days.select("sale_date").distinct().collect()]
-        if not dates:
-            return _empty_files(spark)
-    pattern = zones.zone_glob(root, zones.RAW, None, dates)
-    try:
-        raw = spark.read.option("pathGlobFilter", "*.json").text(pattern, wholetext=True)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return _empty_files(spark)
-        raise
-    parts = zones.path_parts(F.col("_metadata.file_path"), zones.RAW)
-    files = raw.select(parts["store_id"].alias("store_id"), parts["sale_date"].alias("sale_date"),
-                       parts["file_name"].alias("file_name"), F.col("value").alias("text"))
-    if days is not None:
-        files = files.join(days.select("store_id", "sale_date"), ["store_id", "sale_date"], "left_semi")
-    return files
-
-
-def _empty_files(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "store_id bigint, sale_date string, file_name string, text string")
-
-
-def day_folders(spark: SparkSession, root: str) -> DataFrame:
-    """``store_id, sale_date`` of every day folder of the raw zone, also the empty ones."""
-    stores = [(int(name[len("store_"):]),) for name in storage.list_dirs(root) if name.startswith("store_")]
-
-    def days(batches):
+    def run(batches):
         for pdf in batches:
-            for store in pdf["store_id"]:
-                found = storage.list_dirs(posixpath.dirname(zones.day_dir(root, zones.RAW, store, "day")))
-                yield pd.DataFrame({"store_id": store, "sale_date": pd.Series(found, dtype=object)})
+            for store, day, folder in zip(pdf["store_id"], pdf["sale_date"], pdf["folder"]):
+                for path in storage.list_files(folder):
+                    if path.endswith(f".{ext}"):
+                        text = storage.read_bytes(path).decode("utf-8", errors="replace") if read else None
+                        yield pd.DataFrame({"store_id": [store], "sale_date": [day], "file_name": [posixpath.basename(path)], "text": [text]})
 
-    return spark.createDataFrame(stores, "store_id bigint").mapInPandas(days, "store_id bigint, sale_date string")
+    return spread(folders).mapInPandas(run, f"{DAY_DDL}, file_name string, text string")
+
+
+def read_raw_files(spark: SparkSession, root: str, days: DataFrame | None = None) -> DataFrame:
+    """``store_id, sale_date, file_name, text`` for every ``*.json`` file of the zone, or of these days."""
+    return list_day_files(day_folders(spark, root, zones.RAW, days), "json", read=True)
 
 
 def page_number(file_name) -> F.Column:
@@ -118,18 +121,5 @@ def quarantine_of(elements: DataFrame) -> DataFrame:
 
 
 def list_zone_files(spark: SparkSession, root: str, zone: str, ext: str) -> DataFrame:
-    """``store_id, sale_date, file_name`` of every ``*.<ext>`` file published in ``zone``.
-
-    A metadata-only listing: the ``binaryFile`` reader is asked for the path
-    column alone, so file contents are never read.
-    """
-    pattern = zones.zone_glob(root, zone)
-    try:
-        listing = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}").load(pattern).select("path")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], "store_id bigint, sale_date string, file_name string")
-        raise
-    parts = zones.path_parts(F.col("path"), zone)
-    return listing.select(parts["store_id"].alias("store_id"), parts["sale_date"].alias("sale_date"),
-                          parts["file_name"].alias("file_name"))
+    """``store_id, sale_date, file_name`` of every ``*.<ext>`` file published in ``zone``; none is read."""
+    return list_day_files(day_folders(spark, root, zone), ext).drop("text")

@@ -1,16 +1,14 @@
 """File operations on the shared file system, usable on the driver and inside tasks.
 
 Spark's writers choose their own part-file names; the sales zones need exact
-file names and whole-folder replacement. These helpers do that with
-``pyarrow.fs``, which speaks to local disks, HDFS and object stores alike, so
-tasks can write and publish their own files without routing anything through
-the driver.
+ones. These helpers use ``pyarrow.fs``, which speaks to local disks, HDFS and
+object stores alike, so tasks can write and read their own files without routing
+anything through the driver.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 import pyarrow.fs as pafs
 
@@ -39,16 +37,15 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def make_dirs(uri: str) -> None:
-    fs, path = resolve(uri)
-    fs.create_dir(path, recursive=True)
-
-
 def write_text(uri: str, text: str) -> int:
     """Write ``text`` as UTF-8 to ``uri`` (replacing it); returns the byte count."""
+    return write_bytes(uri, text.encode("utf-8"))
+
+
+def write_bytes(uri: str, data: bytes) -> int:
+    """Write ``data`` to ``uri`` (replacing it); returns the byte count."""
     fs, path = resolve(uri)
     fs.create_dir(posixpath.dirname(path), recursive=True)
-    data = text.encode("utf-8")
     with fs.open_output_stream(path) as out:
         out.write(data)
     return len(data)
@@ -93,94 +90,3 @@ def move(src: str, dst: str) -> None:
     _, dst_path = resolve(dst)
     fs.create_dir(posixpath.dirname(dst_path), recursive=True)
     fs.move(src_path, dst_path)
-
-
-def copy_file(src: str, dst: str) -> None:
-    fs, src_path = resolve(src)
-    _, dst_path = resolve(dst)
-    fs.create_dir(posixpath.dirname(dst_path), recursive=True)
-    fs.copy_file(src_path, dst_path)
-
-
-def delete_dir(uri: str) -> None:
-    """Delete a folder the calling run created itself (its staging folders)."""
-    fs, path = resolve(uri)
-    if fs.get_file_info(path).type != pafs.FileType.NotFound:
-        fs.delete_dir(path)
-
-
-def write_then_replace(write, staging_uri: str, target_uri: str, aside_uri: str | None = None) -> None:
-    """Run ``write(staging_uri)``, then publish it as ``target_uri`` (see :func:`replace_dir`).
-
-    When the write fails, the target is untouched and the partial staging
-    folder (made by this call) is removed before the error propagates.
-    """
-    try:
-        write(staging_uri)
-    except BaseException:
-        delete_dir(staging_uri)
-        raise
-    replace_dir(staging_uri, target_uri, aside_uri)
-
-
-def pending_uri(target_uri: str) -> str:
-    """Where the current folder waits while its successor is moved in: a hidden sibling."""
-    parent, base = posixpath.split(target_uri.rstrip("/"))
-    return posixpath.join(parent, f".{base}.replaced")
-
-
-def settle(target_uri: str, pending: str | None = None) -> None:
-    """Finish a replacement that was stopped between its renames.
-
-    Called by the writer of ``target_uri`` before it reads or replaces it. When
-    the target is missing, the folder that was to be replaced comes back; else
-    the replacement was complete and only its leftover is set aside.
-    """
-    fs, target = resolve(target_uri)
-    _, waiting = resolve(pending or pending_uri(target_uri))
-    if fs.get_file_info(waiting).type == pafs.FileType.NotFound:
-        return
-    if fs.get_file_info(target).type == pafs.FileType.NotFound:
-        fs.move(waiting, target)
-    else:
-        fs.move(waiting, f"{waiting}-{uuid.uuid4().hex[:12]}")
-
-
-def current_dir(target_uri: str) -> str:
-    """The folder to read for ``target_uri``: itself, or its predecessor while it is being replaced."""
-    waiting = pending_uri(target_uri)
-    return waiting if not exists(target_uri) and exists(waiting) else target_uri
-
-
-def replace_dir(new_uri: str, target_uri: str, aside_uri: str | None = None, pending: str | None = None) -> None:
-    """Publish the finished folder ``new_uri`` as ``target_uri``.
-
-    Three renames: the current folder to ``pending`` (default: a hidden
-    sibling), the new one to the target, the old one to ``aside_uri`` (default: a
-    hidden sibling too). A run killed between any two of them leaves the old or
-    the new folder whole, and :func:`settle` puts it in place when the job starts
-    again. The replaced folder is kept: removing earlier data is left to the
-    owner's retention policy. One writer per target is assumed.
-    """
-    pending = pending or pending_uri(target_uri)
-    settle(target_uri, pending)
-    fs, target = resolve(target_uri)
-    _, new = resolve(new_uri)
-    _, waiting = resolve(pending)
-    fs.create_dir(posixpath.dirname(target.rstrip("/")), recursive=True)
-    had_old = fs.get_file_info(target).type != pafs.FileType.NotFound
-    if had_old:
-        fs.create_dir(posixpath.dirname(waiting), recursive=True)
-        fs.move(target, waiting)
-    try:
-        fs.move(new, target)
-    except Exception:
-        if had_old:
-            fs.move(waiting, target)
-        raise
-    if had_old:
-        aside = resolve(aside_uri)[1] if aside_uri else f"{waiting}-{uuid.uuid4().hex[:12]}"
-        if fs.get_file_info(aside).type != pafs.FileType.NotFound:  # a repeated task
-            aside = f"{aside}-{uuid.uuid4().hex[:12]}"
-        fs.create_dir(posixpath.dirname(aside), recursive=True)
-        fs.move(waiting, aside)

@@ -1,10 +1,11 @@
-"""Layout of the sales zones: one tree per store, one folder per day.
+"""Layout of the sales zones: one tree per store, one folder per day and run.
 
-``<root>/store_<store_id>/raw/sales/<sale_date>/sales_<sale_date>_<page>.json``
-``<root>/store_<store_id>/stg/sales/<sale_date>/sales_<sale_date>_<page>.avro``
+``<root>/store_<store_id>/raw/sales/<sale_date>/<run>/sales_<sale_date>_<page>.json``
+``<root>/store_<store_id>/stg/sales/<sale_date>/<run>/sales_<sale_date>_<page>.avro``
 
-Files in progress live under ``<root>/_work-<run>``, removed when the run
-ends; the leading underscore keeps them out of every Spark file listing.
+Which run counts for a day is said by the zone's listing, ``<root>/_listings-<zone>/``
+(:mod:`quarry.sinks.parts`). A day that isn't listed is read from its own folder, where
+other jobs may have put its files.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ RAW = "raw"
 STG = "stg"
 
 
-def day_dir(root: str, zone: str, store_id, sale_date: str) -> str:
-    return f"{root.rstrip('/')}/store_{store_id}/{zone}/sales/{sale_date}"
+def day_dir(root: str, zone: str, store_id, sale_date: str, run: str | None = None) -> str:
+    day = f"{root.rstrip('/')}/store_{store_id}/{zone}/sales/{sale_date}"
+    return f"{day}/{run}" if run else day
 
 
-def day_dir_col(root: str, zone: str) -> Column:
-    """:func:`day_dir` as a column expression over ``store_id`` and ``sale_date``."""
-    return F.concat(F.lit(f"{root.rstrip('/')}/store_"), F.col("store_id").cast("string"),
-                    F.lit(f"/{zone}/sales/"), F.col("sale_date"))
+def day_dir_col(root: str, zone: str, run: Column) -> Column:
+    """:func:`day_dir` as a column expression over ``store_id`` and ``sale_date``; ``run`` may be null."""
+    day = F.concat(F.lit(f"{root.rstrip('/')}/store_"), F.col("store_id").cast("string"), F.lit(f"/{zone}/sales/"), F.col("sale_date"))
+    return F.concat_ws("/", day, run)
+
+
+def listings(root: str, zone: str) -> str:
+    return f"{root.rstrip('/')}/_listings-{zone}"
 
 
 def page_file_name(sale_date: str, page: int, ext: str) -> str:
@@ -36,16 +42,9 @@ def page_file_col(ext: str) -> Column:
     return F.concat(F.lit("sales_"), F.col("sale_date"), F.lit("_"), F.col("page").cast("string"), F.lit(f".{ext}"))
 
 
-def zone_glob(root: str, zone: str, store_ids=None, sale_dates=None) -> str:
-    """A Hadoop glob over the day folders of ``zone``, optionally for given stores and days."""
-    stores = "*" if not store_ids else "{" + ",".join(str(s) for s in sorted(set(store_ids))) + "}"
-    days = "*" if not sale_dates else "{" + ",".join(sorted(set(sale_dates))) + "}"
-    return f"{root.rstrip('/')}/store_{stores}/{zone}/sales/{days}"
-
-
 def path_parts(path: Column, zone: str) -> dict[str, Column]:
     """``store_id``, ``sale_date`` and ``file_name`` recovered from a file's full path."""
-    pattern = rf"/store_(-?\d+)/{zone}/sales/([^/]+)/([^/]+)$"
+    pattern = rf"/store_(-?\d+)/{zone}/sales/([^/]+)/(?:[^/]+/)?([^/]+)$"
     return {
         "store_id": F.regexp_extract(path, pattern, 1).cast("bigint"),
         "sale_date": F.regexp_extract(path, pattern, 2),
@@ -53,11 +52,6 @@ def path_parts(path: Column, zone: str) -> dict[str, Column]:
     }
 
 
-def work_dir(root: str, run_id: str) -> str:
-    """A run's own staging folder inside the zone root (same file system, so renames are cheap)."""
-    return f"{root.rstrip('/')}/_work-{run_id}"
-
-
 def check_roots(raw_root: str | None, stg_root: str | None) -> None:
     """Both roots given, and neither inside the other unless they are the same tree."""
     if not raw_root:

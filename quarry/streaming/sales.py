@@ -4,16 +4,17 @@ A day's stop page and validity depend on all of its responses, which may
 arrive in any order and split over any number of micro-batches. Each
 micro-batch therefore
 
-1. appends its responses to a response table partitioned by day (a replayed
-   batch only adds identical copies, which the page scan counts once);
-2. re-runs extraction and staging for the days the batch touched, over every
-   response of those days received so far, publishing each such day's raw
-   and staged folders by swap. A day that has become invalid is cleared
-   rather than left with records of an earlier, incomplete view.
-
-After the last batch the zones hold exactly what the batch jobs produce from
-the whole table. The checkpoint records which batches are done; work per
-batch grows with the days it touches, not with the history.
+1. appends its responses to a response table partitioned by day and group of
+   stores (a replayed batch only adds identical copies, which the page scan
+   counts once);
+2. looks for the days it touched whose end is certain: every page up to one that
+   ends the paging is there, so no later response can change the day. These days
+   are extracted and staged, once; the others wait.
+
+A day whose last page never comes is published by :func:`close_days`, when its
+responses are known to be complete. No half-arrived day is ever visible. The
+checkpoint records which batches are done; work per batch grows with the days it
+touches, not with the history.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import sales
 from quarry.session import apply_runtime_settings
+from quarry.sources import sales_service, storage
 from quarry.sources.sales_service import DAY, RESPONSE_COLUMNS
 from quarry.tables import TableSet
 
 RESPONSE_DDL = "store_id bigint, sale_date string, page int, status int, body string, served_at timestamp_ntz"
-STATE_DDL = "store_id bigint, page int, status int, body string, sale_date string"
+STATE_DDL = "store_id bigint, page int, status int, body string, sale_date string, stores int"
+STORE_GROUPS = 64
 PRODUCTION_TRIGGER = "60 seconds"
 
 
@@ -36,25 +39,59 @@ def responses_table(root: str) -> str:
     return f"{root.rstrip('/')}/_stream/responses"
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, root: str, token: str, schema: dict | None) -> None:
-    """Fold one micro-batch of responses into the raw and staged zones."""
-    state = responses_table(root)
-    batch = batch.select(*RESPONSE_COLUMNS).persist()
+def waiting_days(spark: SparkSession, days: DataFrame, root: str) -> DataFrame:
+    """Those of ``days`` that haven't been published."""
+    done = f"{root.rstrip('/')}/_stream/done"
+    if not storage.list_files(done):
+        return days
+    return days.join(spark.read.schema(sales.LOG_DDL).parquet(done).select(*DAY), DAY, "left_anti")
+
+
+def publish_days(spark: SparkSession, days: DataFrame, root: str, schema: dict | None, certain: bool) -> None:
+    """Extract and stage these days from the responses kept so far; with ``certain``, only those whose end is."""
+    places = days.select("sale_date", _store_group()).distinct().collect()
+    if not places:
+        return
+    dates, groups = ({r[i] for r in places} for i in (0, 1))
+    # Explicit schema: the day folders must stay text, not be inferred as dates.
+    known = spark.read.schema(STATE_DDL).parquet(responses_table(root)).filter(
+        F.col("sale_date").isin(*dates) & F.col("stores").isin(*groups)).select(*RESPONSE_COLUMNS)
+    saved, stops = sales_service.scan(known, days)
+    if certain:
+        stops = stops.filter(F.col("stop_reason") != "no_response")
+        saved = saved.join(stops.select(*DAY), DAY, "left_semi")
+    if stops.limit(1).collect():
+        rows = sales.staged_days(spark, sales.save_pages(spark, saved, stops, root), root, schema)
+        rows.write.mode("append").parquet(f"{root.rstrip('/')}/_stream/done")
+
+
+def _store_group() -> F.Column:
+    return F.pmod("store_id", F.lit(STORE_GROUPS)).cast("int").alias("stores")
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, root: str, schema: dict | None) -> None:
+    """Keep one micro-batch of responses and publish the days that it completes."""
+    batch = batch.select(*RESPONSE_COLUMNS, _store_group()).persist()
     try:
-        dates = [r[0] for r in batch.select("sale_date").distinct().collect()]
-        if not dates:
-            return
-        batch.write.mode("append").partitionBy("sale_date").parquet(state)
-        touched = batch.select(*DAY).distinct()
-        # Explicit schema: the day folders must stay text, not be inferred as dates.
-        known = (spark.read.schema(STATE_DDL).parquet(state).filter(F.col("sale_date").isin(dates))
-                 .select(*RESPONSE_COLUMNS).join(touched, DAY, "left_semi"))
-        extracted = sales.extract_sales(spark, known, root, token, touched)
-        sales.stage_sales(spark, root, root, extracted.select(*DAY), schema, clear_invalid=True)
+        batch.write.mode("append").partitionBy("sale_date", "stores").parquet(responses_table(root))
+        touched = waiting_days(spark, batch.select(*DAY).distinct(), root).checkpoint()
+        publish_days(spark, touched, root, schema, certain=True)
     finally:
         batch.unpersist()
 
 
+def close_days(spark: SparkSession, root: str, schema: dict | None = None, before: str | None = None) -> None:
+    """Publish the days still waiting, all or those before a date, as their responses stand.
+
+    Call it when no more responses of these days can come.
+    """
+    if not storage.exists(responses_table(root)):
+        return
+    days = spark.read.schema(STATE_DDL).parquet(responses_table(root)).select(*DAY).distinct()
+    days = days if before is None else days.filter(F.col("sale_date") < before)
+    publish_days(spark, waiting_days(spark, days, root).checkpoint(), root, schema, certain=False)
+
+
 def start_sales_staging_stream(spark: SparkSession, source: str, root: str, checkpoint: str, token: str,
                                schema: dict | None = None, trigger: dict | None = None,
                                source_options: dict | None = None) -> StreamingQuery:
@@ -65,7 +102,7 @@ def start_sales_staging_stream(spark: SparkSession, source: str, root: str, chec
     stream = spark.readStream.schema(RESPONSE_DDL).options(**(source_options or {})).parquet(source)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch.sparkSession, batch, root, token, schema)
+        process_batch(batch.sparkSession, batch, root, schema)
 
     writer = (stream.writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint)
@@ -83,4 +120,5 @@ def stream_sales_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        f"{root}/_checkpoints/staging", RECORDED_TOKEN,
                                        trigger={"availableNow": True})
     query.awaitTermination()
+    close_days(spark, root)
     return sales.staged_rows(sales.read_staged(spark, root))

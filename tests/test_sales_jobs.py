@@ -29,8 +29,14 @@ def page(records, indent=None):
     return json.dumps(records, indent=indent)
 
 
-def day_files(root, zone, store, day):
-    return sorted(os.path.basename(p) for p in storage.list_files(zones.day_dir(root, zone, store, day)))
+def day_folder(spark, root, zone, store, day):
+    """The folder that readers are sent to for this day."""
+    days = spark.createDataFrame([(store, day)], raw_zone.DAY_DDL)
+    return raw_zone.day_folders(spark, root, zone, days).first()["folder"]
+
+
+def day_files(spark, root, zone, store, day):
+    return sorted(os.path.basename(p) for p in storage.list_files(day_folder(spark, root, zone, store, day)))
 
 
 def test_extract_rejects_missing_token_before_writing(spark, scratch_dir):
@@ -67,9 +73,10 @@ def test_extract_pages_until_empty_and_replaces_day(spark, scratch_dir):
     row = out["2022-08-09"]
     assert row["pages_saved"] == 3 and row["success"]
     assert row["message"] == f"Data saved to {row['output_path']}"
-    assert day_files(scratch_dir, zones.RAW, 1, "2022-08-09") == [
+    assert day_files(spark, scratch_dir, zones.RAW, 1, "2022-08-09") == [
         "sales_2022-08-09_1.json", "sales_2022-08-09_2.json", "sales_2022-08-09_3.json"]
-    content = storage.read_bytes(f"{old}/sales_2022-08-09_2.json").decode()
+    assert row["output_path"] == day_folder(spark, scratch_dir, zones.RAW, 1, "2022-08-09")
+    content = storage.read_bytes(f"{row['output_path']}/sales_2022-08-09_2.json").decode()
     assert json.loads(content) == [BASIC[1]]
     assert storage.exists(f"{untouched}/keep.json")
 
@@ -88,7 +95,7 @@ def test_extract_keeps_good_pages_before_an_error_and_reports_empty_days(spark,
     assert out[(1, "2022-08-10")]["message"] == "No data found"
     assert out[(2, "2022-08-09")]["pages_saved"] == 1  # a JSON object is saved as it is
     assert out[(2, "2022-08-10")]["pages_saved"] == 0  # no response at all
-    assert day_files(scratch_dir, zones.RAW, 1, "2022-08-10") == []
+    assert day_files(spark, scratch_dir, zones.RAW, 1, "2022-08-10") == []
 
 
 @pytest.mark.parametrize("body,status,reason", [
@@ -125,10 +132,10 @@ def test_stage_round_trip_same_stems_order_and_schema(spark, scratch_dir):
         (1, "2022-08-09", 1, 200, page(BASIC)), (1, "2022-08-09", 2, 200, page(BASIC)),
         (1, "2022-08-09", 3, 200, page(extremes, indent=2)), (1, "2022-08-09", 4, 200, "[]")]).collect()
     assert [(r["success"], r["files_converted"], r["staged_records"]) for r in summary] == [(True, 3, 7)]
-    names = day_files(scratch_dir, zones.STG, 1, "2022-08-09")
+    names = day_files(spark, scratch_dir, zones.STG, 1, "2022-08-09")
     assert names == ["sales_2022-08-09_1.avro", "sales_2022-08-09_2.avro", "sales_2022-08-09_3.avro"]
     for name in names:
-        path = f"{zones.day_dir(scratch_dir, zones.STG, 1, '2022-08-09')}/{name}"
+        path = f"{day_folder(spark, scratch_dir, zones.STG, 1, '2022-08-09')}/{name}"
         assert same_record_schema(writer_schema(storage.read_bytes(path, 65536)), SALE_SCHEMA)
     staged = sales.read_staged(spark, scratch_dir).orderBy("file_name", "position").collect()
     got = [(r["file_name"][-6:], r["position"], r["client"], r["purchase_date"], r["product"], r["price"])
@@ -153,10 +160,10 @@ def test_stage_round_trip_same_stems_order_and_schema(spark, scratch_dir):
 ])
 def test_invalid_element_fails_the_day_and_keeps_old_files(spark, scratch_dir, bad, reason):
     stage_zone(spark, scratch_dir, [(1, "2022-08-09", 1, 200, page(BASIC))])
-    before = day_files(scratch_dir, zones.STG, 1, "2022-08-09")
+    before = day_files(spark, scratch_dir, zones.STG, 1, "2022-08-09")
     summary = stage_zone(spark, scratch_dir, [(1, "2022-08-09", 1, 200, page(BASIC + [bad]))]).collect()
     assert [(r["success"], r["files_converted"], r["staged_records"]) for r in summary] == [(False, 0, 0)]
-    assert day_files(scratch_dir, zones.STG, 1, "2022-08-09") == before
+    assert day_files(spark, scratch_dir, zones.STG, 1, "2022-08-09") == before
     quarantine = spark.read.parquet(f"{scratch_dir}/_quarantine/*").collect()
     assert [(r["page"], r["position"], r["reason"]) for r in quarantine] == [(1, 3, reason)]
 
@@ -171,7 +178,7 @@ def test_stage_reads_only_json_names_and_replaces_old_output(spark, scratch_dir)
     days = spark.createDataFrame([(1, "2022-08-09")], "store_id bigint, sale_date string")
     summary = sales.stage_sales(spark, scratch_dir, scratch_dir, days).collect()
     assert summary[0]["files_converted"] == 1
-    assert day_files(scratch_dir, zones.STG, 1, "2022-08-09") == ["sales_2022-08-09_1.avro"]
+    assert day_files(spark, scratch_dir, zones.STG, 1, "2022-08-09") == ["sales_2022-08-09_1.avro"]
 
 
 def test_stage_day_without_pages_succeeds_empty(spark, scratch_dir):
@@ -180,7 +187,7 @@ def test_stage_day_without_pages_succeeds_empty(spark, scratch_dir):
     days = spark.createDataFrame([(1, "2022-08-09")], "store_id bigint, sale_date string")
     summary = sales.stage_sales(spark, scratch_dir, scratch_dir, days).collect()
     assert [(r["success"], r["files_converted"], r["staged_records"]) for r in summary] == [(True, 0, 0)]
-    assert day_files(scratch_dir, zones.STG, 1, "2022-08-09") == []
+    assert day_files(spark, scratch_dir, zones.STG, 1, "2022-08-09") == []
 
 
 def test_stage_rejects_missing_and_overlapping_roots(spark, scratch_dir):
@@ -196,10 +203,11 @@ def test_rerun_changes_nothing(spark, scratch_dir):
     rows = [(1, "2022-08-09", 1, 200, page(BASIC)), (1, "2022-08-09", 2, 200, page(BASIC)),
             (2, "2022-08-10", 1, 200, page(BASIC))]
     first = sorted(map(tuple, sales.daily_run(spark, service(spark, rows), scratch_dir, TOKEN).collect()))
-    files1 = storage.list_files(scratch_dir + "/store_1", recursive=True)
+    contents = lambda: {(store, zone, os.path.basename(p)): storage.read_bytes(p) for store in (1, 2) for zone in (zones.RAW, zones.STG)
+                        for day in ("2022-08-09", "2022-08-10") for p in storage.list_files(day_folder(spark, scratch_dir, zone, store, day))}
+    files1 = contents()
     second = sorted(map(tuple, sales.daily_run(spark, service(spark, rows), scratch_dir, TOKEN).collect()))
-    files2 = storage.list_files(scratch_dir + "/store_1", recursive=True)
-    assert first == second and files1 == files2
+    assert first == second and len(files1) == 6 and files1 == contents()
     assert first == [(1, "2022-08-09", 2, True, 2, 4), (1, "2022-08-10", 0, True, 0, 0),
                      (2, "2022-08-09", 0, True, 0, 0), (2, "2022-08-10", 1, True, 1, 2)]
 
@@ -223,28 +231,36 @@ def test_backfill_resumes_after_interruption(spark, scratch_dir):
 
 
 def test_streaming_staging_equals_batch_across_restart(spark, scratch_dir, tmp_path):
-    from quarry.streaming.sales import start_sales_staging_stream
+    from quarry.streaming.sales import close_days, start_sales_staging_stream
     rows = [(1, "2022-08-09", 1, 200, page(BASIC)), (1, "2022-08-09", 2, 200, page(BASIC)),
             (1, "2022-08-09", 3, 200, "[]"), (1, "2022-08-10", 1, 200, page(BASIC)),
             (1, "2022-08-10", 2, 500, "backend is down"), (2, "2022-08-09", 1, 200, page(BASIC + ["x"])),
-            (1, "2022-08-09", 2, 200, page(BASIC))]  # a repeated response row
+            (1, "2022-08-09", 2, 200, page(BASIC)),  # a repeated response row
+            (3, "2022-08-11", 1, 200, page(BASIC))]  # its last page never comes
     ddl = DDL + ", served_at timestamp_ntz"
     source = str(tmp_path / "source")
     zone = str(tmp_path / "zone")
     checkpoint = str(tmp_path / "checkpoint")
     # Arrival order differs from page order; the day of store 1 completes only in the second part.
-    parts = [[rows[1], rows[5]], [rows[0], rows[3], rows[4]], [rows[2], rows[6]]]
+    parts = [[rows[1], rows[5]], [rows[0], rows[3], rows[4]], [rows[2], rows[6], rows[7]]]
     for i, part in enumerate(parts):
         spark.createDataFrame([r + (None,) for r in part], ddl).coalesce(1).write.parquet(f"{source}/part{i}")
         query = start_sales_staging_stream(spark, f"{source}/*", zone, checkpoint, TOKEN,
                                            trigger={"availableNow": True})
         query.awaitTermination()
+        # Two pages of the first day are there after the second part, but not its end.
+        seen = {(r["store_id"], r["sale_date"]) for r in sales.read_staged(spark, zone).collect()}
+        assert seen == [set(), {(1, "2022-08-10")}, {(1, "2022-08-09"), (1, "2022-08-10")}][i]
+    close_days(spark, zone, before="2022-08-11")
+    assert sales.read_staged(spark, zone).filter("store_id = 3").count() == 0
+    close_days(spark, zone)
+    close_days(spark, zone)
     streamed = sorted(map(tuple, sales.staged_rows(sales.read_staged(spark, zone)).collect()))
     batch_zone = str(tmp_path / "batch")
     sales.extract_sales(spark, service(spark, rows), batch_zone, TOKEN)
     sales.stage_sales(spark, batch_zone, batch_zone)
     batch = sorted(map(tuple, sales.staged_rows(sales.read_staged(spark, batch_zone)).collect()))
-    assert streamed == batch and len(batch) == 6
+    assert streamed == batch and len(batch) == 8
 
 
 def test_raw_read_keeps_positions_and_drops_wrong_types(spark, scratch_dir):
@@ -272,10 +288,9 @@ def test_page_sink_writes_only_page_files(spark, scratch_dir):
     got = sorted(map(tuple, sales.json_page_sink(spark, pages, scratch_dir).collect()))
     assert got == [(1, "2022-08-09", "sales_2022-08-09_1.json", 2), (1, "2022-08-09", "sales_2022-08-09_2.json", None),
                    (3, "2022-08-10", "sales_2022-08-10_1.json", 2)]
-    files = [p[len(scratch_dir):] for p in storage.list_files(scratch_dir, recursive=True)]
-    assert sorted(files) == ["/store_1/raw/sales/2022-08-09/sales_2022-08-09_1.json",
-                             "/store_1/raw/sales/2022-08-09/sales_2022-08-09_2.json",
-                             "/store_3/raw/sales/2022-08-10/sales_2022-08-10_1.json"]
+    for store, day, pages in ((1, "2022-08-09", 2), (3, "2022-08-10", 1)):
+        folder = day_folder(spark, scratch_dir, zones.RAW, store, day)
+        assert storage.list_files(f"{scratch_dir}/store_{store}", recursive=True) == [f"{folder}/sales_{day}_{n}.json" for n in range(1, pages + 1)]
 
 
 def test_live_fetch_pages_until_the_stop(spark, scratch_dir, monkeypatch):
