@@ -132,11 +132,15 @@ def stage_sales(spark: SparkSession, raw_root: str, stg_root: str, days: DataFra
     """
     zones.check_roots(raw_root, stg_root)
     apply_runtime_settings(spark)
-    schema = schema or SALE_SCHEMA
-    run, tables = parts.new_run(), work_dir(spark, "stage")
     files = raw_zone.read_raw_files(spark, raw_root, days)
     if days is None:
         days = raw_zone.day_folders(spark, raw_root, zones.RAW)
+    return stage_files(spark, files, days, stg_root, schema or SALE_SCHEMA, parts.new_run())
+
+
+def stage_files(spark: SparkSession, files: DataFrame, days: DataFrame, stg_root: str, schema: dict, run: str) -> DataFrame:
+    """Stage ``days`` from the texts of their ``files``, as :func:`stage_sales` does; ``run`` names the run."""
+    tables = work_dir(spark, "stage")
     elements = _materialise(
         raw_zone.checked_elements(files, schema).withColumn("stem", raw_zone.file_stem(F.col("file_name"))),
         f"{tables}/elements")
