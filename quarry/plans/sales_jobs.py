@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import sales
 from quarry.session import apply_runtime_settings, work_dir
-from quarry.sources import raw_zone, sales_service
+from quarry.sources import live_sales, raw_zone, sales_service
 from quarry.tables import TableSet
 
 TOKEN_ENV = "SALES_API_TOKEN"
@@ -121,6 +121,23 @@ def json_page_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.json_page_sink(spark, saved, _root(spark, "pages"))
 
 
+def live_sales_extract(spark: SparkSession, tables_dir: str, timeout: float = live_sales.TIMEOUT) -> DataFrame:
+    """Extract the pages of recorded HTTP exchanges to a fresh raw zone, fetched on the executors.
+
+    One row per store account and day: the extraction's summary, the status that ended
+    paging (null without a response), and how many requests were made.
+    """
+    apply_runtime_settings(spark)
+    account = F.regexp_replace("base_url", r"\D", "").cast("bigint")  # each account has a host with its own number
+    exchanges = TableSet(spark, tables_dir).sale_exchanges.withColumn("store_id", account)
+    root = _root(spark, "live-sales")
+    live_sales.replay_responses(exchanges, timeout).write.parquet(f"{root}/_responses")
+    answers = spark.read.parquet(f"{root}/_responses")
+    asked = answers.groupBy("store_id", "sale_date").agg(F.max_by("status", "page").alias("last_status"), F.sum("attempts").alias("requests"))
+    extracted = sales.extract_sales(spark, answers, root, _token(), asked.select("store_id", "sale_date"))
+    return extracted.join(asked, ["store_id", "sale_date"])
+
+
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staged records for a report, found without writing the zones."""
     return sales.valid_records(responses(spark, tables_dir))

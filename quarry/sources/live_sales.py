@@ -10,8 +10,12 @@ ever requested.
 
 The credential is read on the executors from an environment variable whose
 *name* is passed in (set it with ``spark.executorEnv.<name>``); the token
-itself never appears in a plan, a closure or a log. Every request has a timeout; a failed request is recorded as a missing
-response (status null), which ends paging for that day.
+itself never appears in a plan, a closure or a log. Every request has a timeout
+and is tried again after a failure or a server error; one that keeps failing is
+recorded as a missing response (status null), which ends paging for that day.
+
+:func:`replay_responses` pages through recorded exchanges in the same way, to see
+what an extraction would have fetched under other timeouts or retries.
 """
 
 from __future__ import annotations
@@ -20,16 +24,19 @@ import importlib
 import itertools
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RESPONSE_DDL = "store_id bigint, sale_date string, page int, status int, body string"
+RESPONSE_DDL = "store_id bigint, sale_date string, page int, status int, body string, attempts int"
 TOKEN_ENV = "SALES_API_TOKEN"
+TIMEOUT, ATTEMPTS, PAUSE = 30.0, 3, 0.5  # seconds, tries of one page, seconds before the second try
 
 Fetcher = Callable[[str, int, str, int, str, float], tuple]
 
@@ -58,6 +65,30 @@ def ends_paging(status: int | None, body: str | None) -> bool:
         return True
 
 
+def worth_another_try(status: int | None) -> bool:
+    """No response, too many requests or an error of the server."""
+    return status is None or status == 429 or status >= 500
+
+
+def page_through(store_id: int, sale_date: str, get: Callable[[int], tuple], attempts: int, pause: float) -> Iterator[tuple]:
+    """A day's responses, page by page up to the one that ends paging; ``get(page)`` gives status and body."""
+    for page in itertools.count(1):
+        for attempt in range(1, attempts + 1):
+            status, body = get(page)
+            if attempt == attempts or not worth_another_try(status):
+                break
+            time.sleep(pause * 2 ** (attempt - 1))
+        yield store_id, sale_date, page, status, body, attempt
+        if ends_paging(status, body):
+            return
+
+
+def response_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int32()))],
+        ["store_id", "sale_date", "page", "status", "body", "attempts"])
+
+
 def _resolve(fetcher: str | None) -> Fetcher:
     if not fetcher:
         return http_fetch
@@ -65,8 +96,8 @@ def _resolve(fetcher: str | None) -> Fetcher:
     return getattr(importlib.import_module(module), name)
 
 
-def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_ENV, timeout: float = 30.0,
-                    fetcher: str | None = None, tasks: int | None = None) -> DataFrame:
+def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_ENV, timeout: float = TIMEOUT,
+                    fetcher: str | None = None, tasks: int | None = None, attempts: int = ATTEMPTS, pause: float = PAUSE) -> DataFrame:
     """Responses of the live service for every request, fetched on the executors.
 
     ``fetcher`` optionally names a ``module:function`` with the signature of
@@ -81,21 +112,43 @@ def fetch_responses(requests: DataFrame, base_url: str, token_env: str = TOKEN_E
         if not token:
             raise RuntimeError(f"service token variable {env_name} is not set on the executor")
         get = _resolve(fetcher)
-        for pdf in batches:
-            for store_id, sale_date in zip(pdf["store_id"], pdf["sale_date"]):
-                for page in itertools.count(1):
-                    status, body = get(base_url, int(store_id), sale_date, page, token, timeout)
-                    yield pd.DataFrame([(int(store_id), sale_date, page, status, body)],
-                                       columns=["store_id", "sale_date", "page", "status", "body"]).astype(
-                        {"status": "Int64"})
-                    if ends_paging(status, body):
-                        break
+        for batch in batches:
+            for store_id, sale_date in zip(*(batch.column(c).to_pylist() for c in ("store_id", "sale_date"))):
+                ask = lambda page: get(base_url, store_id, sale_date, page, token, timeout)
+                for row in page_through(store_id, sale_date, ask, attempts, pause):
+                    yield response_rows([row])
+
+    return requests.select("store_id", "sale_date").repartition(parts).mapInArrow(fetch, RESPONSE_DDL)
+
+
+def replay_responses(exchanges: DataFrame, timeout: float = TIMEOUT, attempts: int = ATTEMPTS) -> DataFrame:
+    """The responses that paging through recorded exchanges gives, each day's in one task.
+
+    ``exchanges``: ``store_id, sale_date, base_url, url, status, body, latency_ms, failure``,
+    one row per URL. An exchange that failed, took longer than ``timeout`` or wasn't recorded
+    is a missing response, at every attempt.
+    """
+    days = exchanges.groupBy("store_id", "sale_date", "base_url").agg(
+        F.collect_list(F.struct("url", "status", "body", "latency_ms", "failure")).alias("recorded"))
+
+    def replay(batches):
+        for batch in batches:
+            for day in batch.to_pylist():
+                recorded = {r["url"]: r for r in day["recorded"]}
+
+                def ask(page):
+                    found = recorded.get(f"{day['base_url']}/sales?date={day['sale_date']}&page={page}")
+                    if found is None or found["failure"] is not None or found["latency_ms"] > 1000 * timeout:
+                        return None, None
+                    return found["status"], found["body"]
+
+                yield response_rows([*page_through(day["store_id"], day["sale_date"], ask, attempts, 0)])
 
-    return requests.select("store_id", "sale_date").repartition(parts).mapInPandas(fetch, RESPONSE_DDL)
+    return days.mapInArrow(replay, RESPONSE_DDL)
 
 
 def live_extract(spark: SparkSession, requests: DataFrame, base_url: str, raw_root: str,
-                 token_env: str = TOKEN_ENV, timeout: float = 30.0, fetcher: str | None = None) -> DataFrame:
+                 token_env: str = TOKEN_ENV, timeout: float = TIMEOUT, fetcher: str | None = None) -> DataFrame:
     """Fetch every request once, keep the responses, then run the raw extraction over them."""
     from quarry.plans.sales import extract_sales
     from quarry.session import apply_runtime_settings, work_dir
