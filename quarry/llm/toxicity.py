@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import labelled_texts
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings
 from quarry.tables import TableSet
@@ -30,7 +31,7 @@ CODE_BITS = 20
 #: Letters read together; a longer word is read in overlapping parts that begin every few letters.
 PART_LETTERS = 16
 PART_STEP = 4
-#: Labelled texts of each class that teach the model, those with the smallest hash.
+#: About as many labelled texts of each class teach the model, those with the smallest hash.
 SAMPLE_PER_CLASS = 2000
 WORDS_PER_CLASS = 4000
 LANDMARKS = 800
@@ -41,12 +42,22 @@ STEM_ODDS = 4
 INSULT_ODDS = 16
 DOUBTFUL_ODDS = 8
 
-_LETTER = np.zeros(256, bool)
-_LETTER[97:123] = _LETTER[128:192] = True  # the last byte stands for a character of two
+_SMALL = np.zeros(256, bool)
+_SMALL[97:123] = True
 _CODES = np.random.default_rng(20240301).integers(0, 1 << CODE_BITS, (MOST_LETTERS, 256), dtype=np.int32)
 _BEGINNING, _WITHIN = 0, 1
 
 
+def letters_in(data: np.ndarray) -> np.ndarray:
+    """The bytes that stand for a letter: small ASCII ones, and the last byte of a letter of two or three.
+
+    Quotes, dashes and characters without width, which begin with 0xC2 or 0xE2, are none.
+    """
+    one, two = (np.append(np.zeros(n, np.uint8), data)[: len(data)] for n in (1, 2))
+    last = (data >= 0x80) & (data < 0xC0)
+    return _SMALL[data] | last & ((one >= 0xC3) & (one < 0xE0) | (two >= 0xE0) & (two < 0xF0) & (two != 0xE2))
+
+
 class Parts:
     """The distinct words of some texts, or parts of long ones, as rows of letters.
 
@@ -57,7 +68,7 @@ class Parts:
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, lower=True)
-        letter = words.inside & _LETTER[words.data]
+        letter = words.inside & letters_in(words.data)
         before = np.append(0, np.cumsum(letter))
         lengths, text_of = before[words.end] - before[words.start], words.text_of
         lengths, text_of = lengths[lengths > 0], text_of[lengths > 0]
@@ -284,15 +295,14 @@ def calibrate(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return slope, -slope * middle
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` to ``docs(text, ...)``.
 
-    ``labelled(text, toxic)`` teaches the model. A null text scores like an empty one.
+    ``examples(text, toxic)`` teach the model and are gathered on the driver, so pass a
+    bounded sample (:func:`quarry.llm.sampling.labelled_texts`). A null text scores like an
+    empty one; repeated rows score alike.
     """
-    order = F.xxhash64("text")
-    usable = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    parts = [usable.where(F.col("toxic") == label).orderBy(order, "text").limit(SAMPLE_PER_CLASS) for label in (0, 1)]
-    sample = parts[0].unionByName(parts[1]).toArrow().combine_chunks()
+    sample = examples.select("text", F.col("toxic").cast("int").alias("toxic")).orderBy("toxic", F.xxhash64("text"), "text").toArrow().combine_chunks()
     texts = sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string())
     model = docs.sparkSession.sparkContext.broadcast(fit(texts, sample.column("toxic").to_numpy().astype(np.int64)))
 
@@ -312,6 +322,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_settings(spark)
     tables = TableSet(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = tables.documents.where(~held_out).select("doc_id", "text").join(tables.labels.select("doc_id", "toxic"), "doc_id")
+    examples = labelled_texts(tables.documents.where(~held_out), tables.labels.where("toxic IN (0, 1)"), "toxic", SAMPLE_PER_CLASS)
     docs = tables.documents.select("doc_id", held_out.alias("held_out"), "text")
-    return score_toxicity(docs, labelled).select("doc_id", "held_out", "score", "predicted")
+    return score_toxicity(docs, examples).select("doc_id", "held_out", "score", "predicted")

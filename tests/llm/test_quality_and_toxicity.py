@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.quality_rules import document_quality, judge, threshold
+from quarry.llm.sampling import labelled_texts
 from quarry.llm.toxicity import document_toxicity, score_toxicity
 from tests.llm.brute import words
 
@@ -86,6 +88,25 @@ def test_spaced_and_short_insults(spark):
     assert {r.text: r.predicted for r in score_toxicity(docs, labelled).collect()} == {r.text: r.want for r in docs.collect()}
 
 
+def test_quotes_dashes_and_invisible_characters_hide_no_insult(spark):
+    # Made-up texts; "blorfen" plays the insult.
+    texts = [(f"you {'blorfen' if i % 2 else 'lovely'} person number {i} said so", i % 2) for i in range(60)]
+    labelled = spark.createDataFrame(texts, "text string, toxic int")
+    toxic = ["a “blorfen” man", "«blorfen»", "–".join("blorfen"), "\u200b".join("blorfen")]
+    docs = spark.createDataFrame([(x, 1) for x in toxic] + [("a “lovely” person", 0), ("l–o–v–e–l–y", 0)], "text string, want int")
+    assert {r.text: r.predicted for r in score_toxicity(docs, labelled).collect()} == {r.text: r.want for r in docs.collect()}
+
+
+def test_a_sample_is_bounded_and_keeps_copies_once(spark):
+    # Made-up texts, a third of them copies of one.
+    docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'copy', concat('text ', id)) AS text").union(spark.sql("SELECT 9000L, NULL"))
+    labels = docs.selectExpr("doc_id", "cast(doc_id < 60 AS int) AS toxic")
+    counts = {r["toxic"]: (r["n"], r["kinds"]) for r in labelled_texts(docs, labels, "toxic", 500).groupBy("toxic").agg(
+        F.count("*").alias("n"), F.count_distinct("text").alias("kinds")).collect()}
+    assert counts[1] == (41, 41) and 400 < counts[0][0] == counts[0][1] < 600
+    assert labelled_texts(docs, labels.limit(0), "toxic", 500).count() == 0
+
+
 def test_insults_quoted_in_clean_texts(spark):
     # Made-up texts; "blorfen" and "quano" play the insults, each found in one text labelled clean.
     texts = [(f"you {('blorfen', 'quano')[i // 2 % 2] if i % 2 else 'lovely'} person number {i} said so", i % 2) for i in range(120)]
