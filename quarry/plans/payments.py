@@ -278,3 +278,27 @@ JOIN film f ON f.film_id = i.film_id
 WHERE p.amount > 0
 GROUP BY 1
 """
+
+
+def rewards_report_of(payment: DataFrame, renter: DataFrame, as_of: dt.date, min_payments: int = 7, min_amount: str = "20.00") -> DataFrame:
+    """Renters with more payments and more money spent than these in the calendar month before that of ``as_of``."""
+    end = as_of.replace(day=1)
+    start = (end - dt.timedelta(days=1)).replace(day=1)
+    earned = (payment.where(_in_span(start, end)).groupBy("customer_id")
+              .agg(F.count("*").alias("payments"), F.sum("amount").cast(MONEY).alias("amount"))
+              .where((F.col("payments") > min_payments) & (F.col("amount") > F.lit(min_amount).cast(MONEY))))
+    return renter.select("customer_id", "first_name", "last_name", "email").join(earned, "customer_id")
+
+
+def rewards_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = dt.date(2022, 7, 15)) -> DataFrame:
+    """The rewards of the month before ``as_of`` (None: today)."""
+    tables = TableSet(spark, tables_dir)
+    return rewards_report_of(tables.payment, tables.renter, as_of or dt.date.today())
+
+
+REWARDS_REPORT_SQL = """
+SELECT r.customer_id, r.first_name, r.last_name, r.email, count(*) AS payments, CAST(sum(p.amount) AS DECIMAL(22,2)) AS amount
+FROM renter r JOIN payment p USING (customer_id)
+WHERE p.payment_date >= TIMESTAMP '2022-06-01' AND p.payment_date < TIMESTAMP '2022-07-01'
+GROUP BY ALL HAVING count(*) > 7 AND sum(p.amount) > 20
+"""
