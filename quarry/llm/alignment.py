@@ -31,7 +31,8 @@ from quarry.session import apply_runtime_settings, work_dir
 from quarry.tables import TableSet
 
 BLOCK_BYTES = 2 << 20
-KNOWN_WINDOWS = 300_000
+KNOWN_STRETCHES = 250_000  # of each vocabulary
+KNOWN_WINDOWS = 200_000
 SPACE_MARK = "▁"
 DOCUMENT = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
             ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("n_pairs", pa.int64())]
@@ -63,7 +64,7 @@ class Side:
 
     def __init__(self, vocabulary: ByteLevelVocabulary | PieceVocabulary, seed: int):
         self.token_bytes = vocabulary.token_bytes
-        self.encoder = StretchEncoder(vocabulary.encode)
+        self.encoder = StretchEncoder(vocabulary.encode, KNOWN_STRETCHES)
         self.sizes = np.array([len(t) for t in self.token_bytes], np.int64)
         self.spaced = np.array([t[:1] == b" " for t in self.token_bytes])
         self.codes = np.random.default_rng(seed).integers(1, 1 << 63, len(self.token_bytes), dtype=np.uint64)

@@ -67,14 +67,14 @@ def taken(parts: list[bytes], which: np.ndarray, kind: type) -> tuple[np.ndarray
 
 
 class StretchEncoder:
-    """Ids of stretches by ``encode``, remembered until there are :data:`KNOWN_STRETCHES`."""
+    """Ids of stretches by ``encode``, remembered until there are more than ``most``."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = KNOWN_STRETCHES):
+        self.encode, self.most, self.known = encode, most, {}
 
     def ids_of(self, stretches: Stretches) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's begin, with the end of the last."""
-        if len(self.known) > KNOWN_STRETCHES:
+        if len(self.known) > self.most:
             self.known.clear()
         known, keys = self.known, stretches.keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in known]
