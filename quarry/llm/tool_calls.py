@@ -9,22 +9,46 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import lru_cache
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.session import checkpoint_root
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
+ROWS_AT_ONCE = 1 << 14
+
+
+def number(text: str) -> int | float:
+    """A JSON number; ``1.0`` and ``1e2`` are whole numbers like ``1`` and ``100``."""
+    value = float(text)
+    return int(value) if value.is_integer() else value
+
+
+def no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def read_json(text: str) -> object:
+    """The value of a JSON text; ``ValueError`` or ``RecursionError`` if it is none or nested too deep."""
+    return json.loads(text, parse_float=number, parse_constant=no_number)
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no white space; equal values give equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no white space; equal values give equal texts.
+
+    Half a surrogate pair, which UTF-8 can't hold, stays escaped. Numbers too large
+    for a double are a ``ValueError``.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub(r"[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 #: Keywords of a JSON schema that hold one schema, a list of them, or some by name; those with a plain value; those that check nothing.
@@ -49,7 +73,7 @@ def supported(schema: object) -> bool:
 def read_schema(text: str) -> dict | bool | None:
     """The schema, or nothing if it can't be read or asks for more than is checked."""
     try:
-        schema = json.loads(text)
+        schema = read_json(text)
         return schema if supported(schema) else None
     except (ValueError, TypeError, AttributeError, RecursionError):
         return None
@@ -127,26 +151,55 @@ def broken_rule(arguments: object, text: str) -> str | None:
         return "schema"
 
 
+def settled(needs: Iterable[tuple[str, str | None, int | None]]) -> dict[str, int]:
+    """The step of every call whose needs lead to known steps, from rows ``(call, need, step of the need)``."""
+    step, waits, users = {}, Counter(), defaultdict(list)
+    for call, need, known in needs:
+        step[call] = max(step.get(call, 0), 0 if known is None else known + 1)
+        if need is not None and known is None:
+            waits[call] += 1
+            users[need].append(call)
+    ready = [call for call in step if not waits[call]]
+    for call in ready:  # grows on the way
+        for user in users[call]:
+            step[user] = max(step[user], step[call] + 1)
+            waits[user] -= 1
+            if not waits[user]:
+                ready.append(user)
+    return {call: step[call] for call in ready}
+
+
 def steps(calls: DataFrame) -> DataFrame:
     """``(conv_id, call_id, step)`` of the calls whose needs can be met; those in a circle are left out.
 
-    Each round settles the calls that need only settled ones, so there are as many
-    rounds as the longest chain has calls.
+    Calls are dealt to tasks by ranges of conversation and turn, and each task orders
+    its stretches at once. Only a conversation too long for one task takes more
+    rounds, in which the steps found in one stretch reach the next.
     """
-    needs = calls.select("conv_id", "call_id", F.explode("needs").alias("need")).where("need IS NOT NULL").distinct()
-    done = calls.join(needs, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id", F.lit(0).alias("step")).distinct().checkpoint()
-    open_needs, step = needs.checkpoint(), 0
-    fresh = done
-    while not open_needs.isEmpty():
-        step += 1
-        met = fresh.select("conv_id", F.col("call_id").alias("need"))
-        left = open_needs.join(met, ["conv_id", "need"], "left_anti").select("conv_id", "call_id", "need").checkpoint()
-        fresh = (open_needs.select("conv_id", "call_id").distinct().join(left, ["conv_id", "call_id"], "left_anti")
-                 .withColumn("step", F.lit(step)).checkpoint())
-        if fresh.isEmpty():
-            break
-        done, open_needs = done.unionByName(fresh), left
-    return done
+    key, kinds = ["conv_id", "call_id"], dict(calls.dtypes)
+    turns = calls.groupBy(*key).agg(F.min("turn").alias("turn"))
+    waiting = calls.select(*key, F.explode_outer("needs").alias("need")).distinct().join(turns, key)
+    waiting = waiting.select(*key, "turn", "need", F.lit(None).cast("int").alias("known"))
+
+    types = [*(to_arrow_type(calls.schema[c].dataType) for c in key), pa.int32()]
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "call_id", "need", "known"))))
+        found = ((conversation, call, step) for conversation, stretch in groupby(rows, key=lambda row: row[0])
+                 for call, step in settled(row[1:] for row in stretch).items())
+        while some := list(islice(found, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*some), types)), [*key, "step"])
+
+    done = None
+    while True:
+        dealt = waiting.repartitionByRange("conv_id", "turn", "call_id").sortWithinPartitions("conv_id")
+        fresh = dealt.mapInArrow(order, f"conv_id {kinds['conv_id']}, call_id {kinds['call_id']}, step int").checkpoint()
+        done = fresh if done is None else done.unionByName(fresh)
+        met = fresh.select("conv_id", F.col("call_id").alias("need"), F.col("step").alias("met"))
+        left = waiting.where("need IS NOT NULL").join(fresh, key, "left_anti").join(met, ["conv_id", "need"], "left")
+        waiting = left.select(*key, "turn", "need", F.coalesce("known", "met").alias("known")).checkpoint()
+        if waiting.where("known IS NOT NULL").isEmpty() or fresh.isEmpty():
+            return done
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -155,7 +208,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``calls(conv_id, call_id, turn, name, arguments, needs)``, ``results(conv_id,
     call_id, content)`` and ``schemas(name, schema)`` hold JSON as text. ``message``
     is the canonical JSON of the call with its result. ``problem`` names the first
-    fault: ``arguments`` (no JSON), ``tool`` (no such schema), ``order`` (needs a
+    fault: ``arguments`` (no JSON, nested too deep or with numbers beyond a double; the
+    message then holds their text), ``tool`` (no such schema), ``order`` (needs a
     missing call or itself), ``result`` (none), ``schema`` (it can't be read or asks for
     more than is checked), or the argument and the rule it breaks. A call without an
     identifier has the problem ``identifier``. Equal calls and equal results count once;
@@ -185,17 +239,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
         for batch in batches:
             problems, messages = [], []
             for row in batch.to_pylist():
+                message = {"id": row["call_id"], "name": row["name"], "result": row["content"]}
                 try:
-                    arguments, problem = json.loads(row["arguments"] or ""), None
-                except ValueError:
+                    arguments, problem = read_json(row["arguments"] or ""), None
+                    text = canonical({**message, "arguments": arguments})
+                except (ValueError, RecursionError):
                     arguments, problem = row["arguments"], "arguments"
+                    text = canonical({**message, "arguments": arguments})
                 problem = row["given"] or problem
                 if row["schema"] is None:
                     problem = problem or "tool"
                 problem = problem or broken_rule(arguments, row["schema"])
                 problem = problem or ("order" if row["step"] is None else None if row["answered"] else "result")
                 problems.append(problem)
-                messages.append(canonical({"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}))
+                messages.append(text)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*key, "turn", "step")), pa.array(problems, pa.string()),
                                               pa.array(messages, pa.string())], [*key, "turn", "step", "problem", "message"])
 

@@ -1,8 +1,9 @@
 """Links, order, checks and JSON of tool calls. All calls here are made up for the tests."""
 
 import json
+import random
 
-from quarry.llm.tool_calls import broken_rule, link_tool_calls
+from quarry.llm.tool_calls import broken_rule, link_tool_calls, steps
 
 SCHEMA = json.dumps({"type": "object", "required": ["n"], "additionalProperties": False,
                      "properties": {"n": {"type": "integer"}, "unit": {"enum": ["km", "m"]}, "list": {"type": "array", "items": {"type": "string"}}}})
@@ -43,3 +44,33 @@ def test_schema_keywords():
              ({"uniqueItems": True}, [1, 1], "uniqueItems"), ({"not": {"type": "null"}}, None, "not"), ({"contains": {}}, [], "schema"), ({"$ref": "#"}, 1, "schema")]
     assert [broken_rule(value, json.dumps(schema)) for schema, value, _ in cases] == [want for _, _, want in cases]
     assert broken_rule(1, "{") == "schema"
+
+
+def test_any_json_text_gives_a_row_with_valid_json(spark):
+    texts = {"half": r'{"n": 1, "unit": "\ud800"}', "deep": "[" * 100_000, "nested": '{"n":' * 400 + "1" + "}" * 400, "nan": '{"n": NaN}', "huge": '{"n": 1e999}',
+             "whole": '{"n": 1.0}', "part": '{"n": 1.5}', "text": '"\\u00e9"'}
+    calls = spark.createDataFrame([(1, i, 1, "f", text, []) for i, text in texts.items()],
+                                  "conv_id long, call_id string, turn int, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, i, "r") for i in texts], "conv_id long, call_id string, content string")
+    rows = {r.call_id: r for r in link_tool_calls(calls, results, spark.createDataFrame([("f", SCHEMA)], "name string, schema string")).collect()}
+    assert {i: r.problem for i, r in rows.items()} == {
+        "half": "unit.enum", "deep": "arguments", "nested": "n.type", "nan": "arguments", "huge": "arguments", "whole": None, "part": "n.type", "text": "type"}
+    read = {i: json.loads(r.message)["arguments"] for i, r in rows.items()}
+    assert read["half"]["unit"] == "\ud800" and read["nan"] == texts["nan"] and read["deep"] == texts["deep"]
+    assert '"n":1}' in rows["whole"].message
+
+
+def test_steps_equal_repeated_relaxation(spark):
+    rng = random.Random(3)
+    calls = [(0, f"c{i}", i, [f"c{i - 1}"] if i else []) for i in range(1000)]
+    calls += [(c, f"c{i}", rng.randrange(9), [f"c{rng.randrange(34 if rng.random() < 0.02 else max(i, 1))}" for _ in range(rng.randrange(3))])
+              for c in range(1, 40) for i in range(30)]
+    want = {}
+    for _ in range(1001):
+        fresh = {(c, i): max((want[c, n] + 1 for n in needs), default=0) for c, i, _, needs in calls
+                 if (c, i) not in want and all((c, n) in want for n in needs)}
+        if not fresh:
+            break
+        want |= fresh
+    frame = spark.createDataFrame(calls, "conv_id long, call_id string, turn int, needs array<string>")
+    assert {(r.conv_id, r.call_id): r.step for r in steps(frame).collect()} == want
