@@ -10,12 +10,14 @@ but for the most frequent words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import drawn
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings, work_dir
 from quarry.tables import TableSet
@@ -31,7 +33,7 @@ PIECE_TOKENS = 256
 SMOOTHING = 0.1
 #: Words whose counts go to every task, 2 MB; the others are joined.
 FREQUENT_WORDS = 1 << 17
-#: Texts that the states start from.
+#: The states start from about so many texts.
 SEED_TEXTS = 64
 
 
@@ -137,10 +139,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """``(word, n)`` of up to :data:`FREQUENT_WORDS` words, by a lower limit on ``n`` that all tasks share."""
+    level = F.floor(8 * F.log2("n"))
+    levels = sorted(counts.groupBy(level.alias("level")).agg(F.count("*")).collect(), reverse=True)
+    room = takewhile(lambda pair: pair[1] <= FREQUENT_WORDS, zip((x for x, _ in levels), accumulate(n for _, n in levels)))
+    lowest = min((x for x, _ in room), default=None)
+    return counts.where(level >= lowest if lowest is not None else F.lit(False)).select("word", "n")
+
+
 def train(texts: DataFrame) -> Model:
     """Baum-Welch over all ``texts(text)``; a bounded number of them only gives the starting point."""
-    sample = texts.where("text IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(SEED_TEXTS).toArrow().column("text").combine_chunks()
-    model = Model.seeded(sample)
+    sample = drawn(texts.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("mark")), SEED_TEXTS)
+    model = Model.seeded(sample.select("text").toArrow().sort_by("text").column("text").combine_chunks())
     for _ in range(TRAINING_ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -176,7 +187,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size, known = int(by_class["n"].sum()), int(by_class["words"].sum())
     spread = np.full(CLASSES, SMOOTHING)
     spread[by_class["class"].to_numpy(np.int64)] += (by_class["n"] + SMOOTHING * by_class["words"]).to_numpy(np.float64)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toPandas().sort_values("word")
+    frequent = frequent_words(counts).toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((
         train(training), np.log10(spread), frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 

@@ -13,17 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.columns import brought_back, set_aside
+from quarry.llm.sampling import drawn
 from quarry.llm.words import Words, text_chunks
 from quarry.session import apply_runtime_settings
 from quarry.tables import TableSet
 
 LONGEST_GRAM = 4
 GRAM_BITS = 15
-#: Labelled rows taken per language, those with the smallest hash of their text.
+#: About so many labelled texts are taken per language, those with the smallest hashes.
 SAMPLE_PER_LANGUAGE = 500
 LANDMARKS_PER_LANGUAGE = 60
 RIDGE = 1e-3
@@ -76,19 +77,14 @@ def fit(texts: pa.Array, labels: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def labelled_sample(docs: DataFrame, usable: Column) -> DataFrame:
-    """``(text, lang)`` of a bounded number of rows of each language."""
-    order = F.xxhash64("text")
-    narrow = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", order.alias("_order")).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
-    chosen = narrow.withColumn("_place", place).where(F.col("_place") <= SAMPLE_PER_LANGUAGE).drop("_place")
-    rows = docs.where(usable).withColumn("_order", order).join(F.broadcast(chosen), ["lang", "_order"], "left_semi")
-    return rows.select("text", "lang").distinct()
+    """``(text, lang)`` of a bounded number of different texts of each language."""
+    lettered = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    return drawn(lettered.select("text", "lang", F.xxhash64("text").alias("mark")), SAMPLE_PER_LANGUAGE, "lang").select("text", "lang")
 
 
 def predicted(docs: DataFrame, usable: Column | None) -> DataFrame:
     """``(rest, text, lang_pred, score)`` of every row, the other columns within ``rest``."""
-    sample = labelled_sample(docs, F.lit(True) if usable is None else usable).toArrow().combine_chunks().sort_by("text")
+    sample = labelled_sample(docs, F.lit(True) if usable is None else usable).toArrow().combine_chunks().sort_by([("text", "ascending"), ("lang", "ascending")])
     sample = sample.combine_chunks()
     texts = sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string())
     names, matrix = fit(texts, sample.column("lang").to_pylist())

@@ -1,4 +1,4 @@
-"""Bounded samples of labelled texts, drawn by a limit on the texts' hashes.
+"""Bounded samples, drawn by a limit on the rows' hashes.
 
 Every task keeps its rows below the limit, so that no more rows travel from a larger
 table than from a small one, and copies of a text are drawn together and kept once.
@@ -12,6 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hash_limit(size: int, n: int) -> int:
+    """The limit below which about ``size`` of ``n`` different hashes lie, or all if there are fewer."""
+    return -2**63 + min(2**64 * size // max(n, 1), 2**64 - 1)
+
+
+def drawn(rows: DataFrame, size: int, by: str | None = None) -> DataFrame:
+    """The rows whose ``mark``, a hash, is among about ``size`` different ones, of each value of ``by`` if given.
+
+    ``by`` has few values; null is one of them. Equal rows are drawn together and kept once.
+    """
+    marks = F.approx_count_distinct("mark", 0.02)
+    if by is None:
+        return rows.where(F.col("mark") <= hash_limit(size, rows.agg(marks).first()[0])).distinct()
+    own = [F.col(by).eqNullSafe(F.lit(value)) & (F.col("mark") <= hash_limit(size, n)) for value, n in rows.groupBy(by).agg(marks).collect()]
+    return rows.where(reduce(lambda a, b: a | b, own, F.lit(False))).distinct()
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``(text, <label>)``: about ``size`` different texts of each label, or all if there are fewer.
 
@@ -22,7 +39,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) ->
     docs = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("mark"))
     labels = labels.where(F.col(label).isNotNull()).select("doc_id", label)
     kinds = docs.select("doc_id", "mark").join(labels, "doc_id").groupBy(label).agg(F.approx_count_distinct("mark", 0.02)).collect()
-    limits = {value: -2**63 + min(2**64 * size // max(n, 1), 2**64 - 1) for value, n in kinds}
+    limits = {value: hash_limit(size, n) for value, n in kinds}
     if not limits:
         return docs.join(labels, "doc_id").select("text", label)
     near = docs.where(F.col("mark") <= max(limits.values())).join(labels, "doc_id")
