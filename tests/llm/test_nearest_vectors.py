@@ -9,11 +9,12 @@ from quarry.llm.nearest_vectors import embedding_neighbours, nearest
 
 
 def direct(rows, is_query, k=5):
-    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows
+    held = lambda x: max(-2 ** 63, min(2 ** 63 - 1, x))
+    whole = {i: [held(math.floor(256 * x)) for x in v] for i, v in rows
              if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
     out = set()
     for q in filter(is_query, whole):
-        found = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
+        found = sorted((-held(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         out |= {(q, n, i, -s) for n, (s, i) in enumerate(found[:k], 1)}
     return out
 
@@ -32,3 +33,11 @@ def test_odd_rows(spark):
     for k in (1, 2, 5):
         assert {tuple(r) for r in nearest(frame, F.col("vec_id") % 50 == 0, k).collect()} == direct(rows, lambda i: i % 50 == 0, k)
     assert nearest(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_components_and_copies(spark):
+    """Scores beyond 64 bits, one huge vector among small ones, and more copies than results."""
+    rows = [(0, [1e8, -2.0]), (1, [1e8, 1e8]), (2, [-1e8, 3.0]), (3, [4e18, 1.0]), (50, [0.25, 0.5])]
+    rows += [(i, [0.5, 0.5]) for i in range(100, 140)] + [(i, [0.5, i / 1000]) for i in range(201, 290)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in nearest(frame, F.col("vec_id") % 50 == 0).collect()} == direct(rows, lambda i: i % 50 == 0)
