@@ -15,7 +15,7 @@ policy. One writer per zone or table is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,13 @@ def is_table(table: str) -> bool:
 
 def table_parts(spark: SparkSession, table: str, column: str) -> dict[str, str]:
     """The run that holds each part: a few rows, however large the parts."""
-    return dict(map(tuple, listed(spark, _listings(table), f"{column} string").collect()))
+    return {part: run for part, run in listed(spark, _listings(table), f"{column} string").collect() if not part.startswith("_")}
+
+
+def table_note(spark: SparkSession, table: str, column: str, name: str) -> str | None:
+    """The text that :func:`write_parts` listed under this name."""
+    rows = listed(spark, _listings(table), f"{column} string").where(F.col(column) == name).collect()
+    return rows[0]["run"] if rows else None
 
 
 def read_parts(spark: SparkSession, table: str, ddl: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
@@ -82,11 +88,16 @@ def read_parts(spark: SparkSession, table: str, ddl: str, column: str, values: S
     return spark.read.schema(f"{ddl}, run string, {column} string").option("basePath", root).parquet(*paths).drop("run")
 
 
-def write_parts(rows: DataFrame, table: str, column: str, values: Sequence[str] | None = None) -> None:
-    """Replace the parts ``values`` (default: all there are) by ``rows``, whose ``column`` names their part."""
+def write_parts(rows: DataFrame, table: str, column: str, values: Sequence[str] | None = None,
+                notes: Mapping[str, str] | None = None) -> None:
+    """Replace the parts ``values`` (default: all there are) by ``rows``, whose ``column`` names their part.
+
+    ``notes`` are short texts about the table, such as how far its source has been read. Their
+    names start with ``_``; they come into force together with the rows.
+    """
     spark, root, run = rows.sparkSession, table.rstrip("/"), new_run()
     rows.write.partitionBy(column).parquet(f"{root}/run={run}")
     written = {name.split("=", 1)[1] for name in storage.list_dirs(f"{root}/run={run}") if name.startswith(f"{column}=")}
     replaced = set(table_parts(spark, table, column)) if values is None else set(values)
-    publish(spark, _listings(table), f"{column} string",
-            spark.createDataFrame([(v, run if v in written else None) for v in sorted(written | replaced)], f"{column} string, run string"))
+    changed = [(v, run if v in written else None) for v in sorted(written | replaced)] + list((notes or {}).items())
+    publish(spark, _listings(table), f"{column} string", spark.createDataFrame(changed, f"{column} string, run string"))
