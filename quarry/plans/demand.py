@@ -7,7 +7,7 @@ the week is over all stores and categories.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.tables import TableSet
@@ -41,13 +41,11 @@ def forecast_rentals(daily: DataFrame, cut_off: str | None = None) -> DataFrame:
         F.coalesce(F.sum(F.when(age <= DAYS_BACK, F.col("rentals"))), F.lit(0)).alias("recent"),
         F.least(F.greatest(F.max(age), F.lit(7)), F.lit(DAYS_BACK)).alias("days"), F.array(*last_week).alias("last_week"))
     weekdays = past.where(age <= DAYS_BACK).groupBy(F.weekday("day").alias("weekday")).agg(F.sum("rentals").alias("n"))
-    busy = F.map_from_entries(F.collect_list(F.struct("weekday", (F.col("n") * 7 / F.col("total")).alias("share"))))
-    busy = weekdays.crossJoin(weekdays.agg(F.sum("n").alias("total"))).agg(busy.alias("busy"))
-    ahead = groups.crossJoin(F.broadcast(busy)).withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(DAYS_AHEAD - 1))))
-    ahead = ahead.withColumn("day", F.date_add(start, F.col("i")))
-    share = F.coalesce(F.try_element_at("busy", F.weekday("day")), F.lit(0.0))
+    share = F.col("n") * 7 / F.sum("n").over(Window.partitionBy(F.lit(0)))  # of seven rows at most
+    ahead = groups.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(DAYS_AHEAD - 1)))).withColumn("day", F.date_add(start, F.col("i")))
+    ahead = ahead.withColumn("weekday", F.weekday("day")).join(weekdays.select("weekday", share.alias("share")), "weekday", "left")
     return ahead.join(daily.where(F.col("day") >= start), [*GROUP, "day"], "left").select(
-        *GROUP, "day", (F.col("recent") / F.col("days") * share).alias("forecast"),
+        *GROUP, "day", (F.col("recent") / F.col("days") * F.coalesce("share", F.lit(0.0))).alias("forecast"),
         F.get("last_week", F.col("i") % 7).alias("naive"), F.coalesce("rentals", F.lit(0)).alias("actual"))
 
 
