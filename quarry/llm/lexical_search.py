@@ -28,6 +28,7 @@ from quarry.tables import TableSet
 RESULTS = 50
 BLOCK_BYTES = 4 << 20
 ITEMS_PER_PASS = 1000  # items whose terms and weights are sent to the tasks at once
+BLOCKS_AT_ONCE = 4  # of a stored index: Parquet's writer and reader hold so many in memory
 DOCUMENTS_PER_STEP = 256
 FULL_IMPACT = 10**9
 
@@ -45,7 +46,7 @@ def terms_of(words: Words, sample: np.ndarray) -> pa.Array:
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
-    """Blocks of documents with their terms, see :data:`INDEX_SCHEMA`; store the result to search it often.
+    """Blocks of documents with their terms, see :data:`INDEX_SCHEMA`; :func:`store_index` keeps them.
 
     Documents without terms are left out. ``df`` counts a block's documents that hold a
     term; their postings follow each other term by term. Equal terms are found by a
@@ -72,6 +73,17 @@ def index_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, INDEX_SCHEMA)
 
 
+def store_index(docs: DataFrame, path: str) -> DataFrame:
+    """Write the index of ``docs`` to ``path`` and return it.
+
+    A block is a row of some megabytes, and Parquet looks at the size of a row group
+    only after a hundred rows; a limit on their number keeps memory apart from the
+    size of the files.
+    """
+    index_documents(docs).write.option("compression", "zstd").option("parquet.block.row.count.limit", BLOCKS_AT_ONCE).parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def item_terms(items: DataFrame) -> DataFrame:
     """``(item_id, term)``, each once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +189,7 @@ def ranked(index: DataFrame, asked: DataFrame, texts: int, length: int, k: int)
 def search(index: DataFrame, items: DataFrame, k: int = RESULTS) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the ``k`` documents with the highest scores above 0 for each item.
 
-    ``index`` is a stored result of :func:`index_documents`, ``items`` has ``item_id`` and
+    ``index`` is a result of :func:`store_index`, ``items`` has ``item_id`` and
     ``text``. Items are searched for a pass's worth at a time. Items and documents without
     an id take no part, nor do null texts; texts under one item id are one item; repeated
     documents are ranked each; other columns don't matter; empty tables give no rows.
@@ -202,6 +214,5 @@ def search(index: DataFrame, items: DataFrame, k: int = RESULTS) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     apply_runtime_settings(spark)
-    tables, path = TableSet(spark, root), work_dir(spark, "term-index")
-    index_documents(tables.documents.where(F.col("doc_id").isNotNull())).write.option("compression", "zstd").parquet(path)
-    return search(spark.read.parquet(path), tables.benchmark)
+    tables = TableSet(spark, root)
+    return search(store_index(tables.documents.where(F.col("doc_id").isNotNull()), work_dir(spark, "term-index")), tables.benchmark)

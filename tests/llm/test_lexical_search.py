@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.dataset as ds
 import pytest
 
 from quarry.llm import lexical_search
@@ -54,3 +55,11 @@ def test_empty_tables_give_no_rows(spark):
     one = spark.createDataFrame([(1, "a word")], "doc_id long, text string")
     assert lexical_search.search(lexical_search.index_documents(docs), one.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert lexical_search.search(lexical_search.index_documents(one), items).count() == 0
+
+
+def test_a_stored_index_is_read_few_blocks_at_a_time(spark, monkeypatch, scratch_dir):
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 20)
+    docs = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "concat('some text number ', id) AS text")
+    assert lexical_search.store_index(docs, f"{scratch_dir}/index").count() == 30
+    groups = [group.num_rows for part in ds.dataset(f"{scratch_dir}/index").get_fragments() for group in part.row_groups]
+    assert sum(groups) == 30 and max(groups) <= lexical_search.BLOCKS_AT_ONCE
