@@ -46,3 +46,19 @@ def test_a_renter_of_every_film_is_split_over_groups(spark, monkeypatch):
     assert len(got) == 5 * 60
     assert got[5, 1] == (9, "FILM 9", 3, 1.0) and got[9, 1] == (5, "FILM 5", 3, 1.0)
     assert [got[1, n][0] for n in range(1, 6)] == [2, 3, 4, 6, 7]
+
+
+def test_renters_of_few_films_are_split_over_tasks(spark, monkeypatch):
+    rented = [(c, f) for c in range(40) for f in range(1, 13) if (c * f) % 5 < 3]
+    rental = spark.createDataFrame([(c, f, None, None) for c, f in rented], RENTAL_DDL)
+    inventory = spark.createDataFrame([(f, f) for f in range(1, 13)], "inventory_id long, film_id long")
+    film = spark.createDataFrame([(f, f"FILM {f}") for f in range(1, 13)], "film_id long, title string")
+    whole = sorted(map(tuple, recommendations.related_films_of(rental, inventory, film).collect()))
+    monkeypatch.setattr(recommendations, "PAIRS_PER_TASK", 100)
+    assert sorted(map(tuple, recommendations.related_films_of(rental, inventory, film).collect())) == whole
+    renters = {f: {c for c, g in rented if g == f} for f in range(1, 13)}
+    assert len(whole) == 60 and all(row[4] == len(renters[row[0]] & renters[row[2]]) for row in whole)
+    # However many pairs there are, a task counts about as many.
+    held = spark.createDataFrame([(c, f, 1) for c, f in rented], "customer_id long, film_id long, renters long")
+    assert recommendations.shared_renters(held.where("customer_id < 20"), 12).count() == 66
+    assert recommendations.dealt(held, 12)[0] > recommendations.dealt(held.where("customer_id < 20"), 12)[0] > 1
