@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import languages, mixture, near_duplicates, packing, repeated_passages
 from quarry.session import apply_runtime_settings, work_dir
@@ -17,7 +18,7 @@ from quarry.tables import TableSet
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that have letters, and fill in languages that are missing."""
+    """Keep the documents that have letters, with the language that their text is in."""
     apply_runtime_settings(spark)
     return languages.keep_identified(docs)
 
@@ -35,9 +36,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source to reach its target share."""
+    """Repeat or thin out each source's texts of each language to reach their target share."""
     apply_runtime_settings(spark)
-    return mixture.mix_documents(docs)
+    mixed = mixture.mix_documents(docs.withColumn("source", F.struct("source", "lang")))
+    return mixed.withColumn("source", F.col("source.source"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,12 +120,12 @@ def identify_languages(docs: DataFrame, usable: Column | None = None) -> DataFra
 
 
 def keep_identified(docs: DataFrame, usable: Column | None = None) -> DataFrame:
-    """The rows of ``docs`` whose text has letters; a null ``lang`` becomes the predicted language.
+    """The rows of ``docs`` whose text has letters, with the language identified from it as ``lang``.
 
-    It stays null if there is nothing to learn from.
+    A label that the text contradicts is replaced. If there is nothing to learn from, ``lang`` stays as it is.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    told = F.coalesce(F.col("rest")["lang"], F.nullif("lang_pred", F.lit(UNKNOWN))).alias("lang")
+    told = F.coalesce(F.nullif("lang_pred", F.lit(UNKNOWN)), F.col("rest")["lang"]).alias("lang")
     return predicted(lettered, usable).select(*[told if c == "lang" else brought_back([c])[0] for c in docs.columns])
 
 

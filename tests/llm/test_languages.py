@@ -35,5 +35,12 @@ def test_kept_rows_get_their_language(spark):
     assert {r.doc_id: r.lang for r in keep_identified(raw).collect()} == {1: None, 2: None, 3: None}
 
 
+def test_a_label_that_the_text_contradicts_is_replaced(spark):
+    # Made-up texts, the last one with a wrong label.
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(20)] + [(i, f"der Hund und die Katze Nummer {i}", "de") for i in range(20, 40)]
+    docs = spark.createDataFrame(rows + [(40, "the dog and the cat number 7 and the cat", "de")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in keep_identified(docs, docs.doc_id < 40).collect()} == {i: "de" if 20 <= i < 40 else "en" for i in range(41)}
+
+
 def test_odd_table(spark, odd):
     assert document_languages(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
