@@ -1,9 +1,10 @@
 """Quality rules: plain rules on words and lines, then isolation forests on their statistics.
 
 Each statistic has a forest, whose trees cut its values at random points, and one more
-forest sees all statistics together. A document
-that such cuts soon separate from the others is an anomaly, and goes if its anomaly
-score exceeds the forest's threshold, which labelled rows set.
+forest sees all statistics together. Each tree draws its cuts from a few rows; how many
+documents its cells hold is counted over the whole corpus. A document that the cuts leave
+with few others is an anomaly, and goes if its anomaly score exceeds the forest's
+threshold, which all labelled rows set.
 """
 
 from __future__ import annotations
@@ -25,13 +26,15 @@ MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 TREES = 64
-#: Rows per tree, drawn from one bounded sample of the corpus of about so many rows, and labels drawn for the threshold.
+#: Rows between which a tree places its random cuts, and about how many are drawn for all trees.
 TREE_ROWS = 256
-SAMPLE_ROWS = 16_384
-CALIBRATION_ROWS = 20_000
+CUT_ROWS = TREES * TREE_ROWS
+#: Decimals of an anomaly score: few enough to count the rows of each score.
+SCORE_DECIMALS = 4
 #: Share of the labelled good documents that a threshold may cost.
 MOST_GOOD_LOST = 0.001
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+USED = (*COUNTS, "n_lines")
 
 
 def seen_before(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,33 +88,23 @@ def views(counts: np.ndarray) -> list[np.ndarray]:
 
 
 class IsolationForest:
-    """Trees of random cuts, each grown on its own draw of the sample."""
+    """Trees of random cuts between the rows of a draw; :meth:`weigh` tells them how many rows each cell holds."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 0):
+    def __init__(self, draw: np.ndarray, seed: int = 0):
         rng = np.random.default_rng(seed)
-        size = min(TREE_ROWS, len(sample))
+        size = min(TREE_ROWS, len(draw))
         self.depth = max(1, int(np.ceil(np.log2(max(size, 2)))))
-        nodes = (2 << self.depth) - 1
-        self.column = np.zeros((TREES, nodes), np.int64)
-        self.cut = np.full((TREES, nodes), -np.inf)
-        self.path = np.zeros((TREES, nodes))
-        self.norm = max(self.expected(size), 1e-9)
+        self.nodes = (2 << self.depth) - 1
+        self.column = np.zeros((TREES, self.nodes), np.int64)
+        self.cut = np.full((TREES, self.nodes), -np.inf)
+        self.weigh(np.zeros(TREES * self.nodes))
         for tree in range(TREES if size else 0):
-            self.grow(tree, 0, 0, sample[rng.choice(len(sample), size, replace=False)], rng)
-
-    @staticmethod
-    def expected(n: int) -> float:
-        """Mean path length that ``n`` rows would still need."""
-        return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
+            self.grow(tree, 0, 0, draw[rng.choice(len(draw), size, replace=False)], rng)
 
     def grow(self, tree: int, node: int, depth: int, rows: np.ndarray, rng: np.random.Generator) -> None:
         spread = np.flatnonzero(np.ptp(rows, axis=0) > 0) if len(rows) > 1 else ()
         if depth == self.depth or not len(spread):
-            while depth < self.depth:  # rows pass on to the right until the last level
-                node, depth = 2 * node + 2, depth + 1
-                self.path[tree, node] = np.nan
-            self.path[tree, node] = self.expected(len(rows)) + depth
-            return
+            return  # without a cut, rows pass on to the right until the last level
         column = rng.choice(spread)
         cut = rng.uniform(rows[:, column].min(), rows[:, column].max())
         self.column[tree, node], self.cut[tree, node] = column, cut
@@ -119,29 +112,42 @@ class IsolationForest:
         self.grow(tree, 2 * node + 1, depth + 1, rows[left], rng)
         self.grow(tree, 2 * node + 2, depth + 1, rows[~left], rng)
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Anomaly of each row, 0 to 1."""
-        total = np.zeros(len(rows))
+    def cells(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the cells, numbered through all trees, that the rows fall into."""
         place = np.arange(len(rows))
-        for column, cut, path in zip(self.column, self.cut, self.path):
+        for tree, (column, cut) in enumerate(zip(self.column, self.cut)):
             node = np.zeros(len(rows), np.int64)
             for _ in range(self.depth):
                 node = 2 * node + 2 - (rows[place, column[node]] < cut[node])
-            total += path[node]
-        return 2 ** (-total / TREES / self.norm)
+            yield tree * self.nodes + node
+
+    def weigh(self, held: np.ndarray) -> None:
+        """Take in how many rows of the whole corpus each cell holds."""
+        n = np.maximum(held, 2)
+        more = np.where(held < 2, 0, np.where(held == 2, 1, 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n))
+        self.path = self.depth + more  # the mean number of cuts that part a row from all others
+        self.norm = max(2 * np.log(max(held.sum() / TREES, 2)), 1)
 
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Anomaly of each row, 0 to 1."""
+        total = sum((self.path[cell] for cell in self.cells(rows)), np.zeros(len(rows)))
+        return np.round(2 ** (-total / TREES / self.norm), SCORE_DECIMALS)
 
-def threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The anomaly score that finds most bad rows while it costs few good ones.
+
+def threshold(scores: np.ndarray, good: np.ndarray, counts: np.ndarray | None = None) -> float:
+    """The anomaly score that finds most bad rows while it costs few good ones; ``counts`` rows have each score.
 
     Infinite, so that no row exceeds it, if labels of either kind are missing or it
     would find no larger share of the bad rows than it costs of the good ones.
     """
     if good.all() or not good.any():
         return np.inf
-    kept = np.sort(scores[good])
-    limit = float(kept[len(kept) - 1 - int(MOST_GOOD_LOST * len(kept))])
-    return limit if (scores[~good] > limit).mean() > (kept > limit).mean() else np.inf
+    counts = np.ones(len(scores), np.int64) if counts is None else counts
+    order = np.argsort(scores[good])
+    upto = np.cumsum(counts[good][order])
+    limit = float(scores[good][order][np.searchsorted(upto, upto[-1] - int(MOST_GOOD_LOST * upto[-1]))])
+    found, lost = (np.average(scores[kind] > limit, weights=counts[kind]) for kind in (~good, good))
+    return limit if found > lost else np.inf
 
 
 def in_order(sample: DataFrame) -> np.ndarray:
@@ -150,6 +156,48 @@ def in_order(sample: DataFrame) -> np.ndarray:
     return rows[np.lexsort(rows.T[::-1])][:, 1:]
 
 
+def table(batch: pa.RecordBatch) -> np.ndarray:
+    """The counts of a batch's documents, a row each."""
+    return np.stack([batch.column(c).to_numpy() for c in USED], axis=1)
+
+
+def weighed(forests: list[IsolationForest], counted: DataFrame) -> list[IsolationForest]:
+    """The forests with the number of documents of ``counted`` in each of their cells."""
+    shared = counted.sparkSession.sparkContext.broadcast(forests)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(forest.path.size, np.int64) for forest in shared.value]
+        for batch in batches:
+            for own, forest, view in zip(held, shared.value, views(table(batch))):
+                for cell in forest.cells(view):
+                    own += np.bincount(cell, minlength=len(own))
+        for number, own in enumerate(held):
+            cell = np.flatnonzero(own)
+            yield pa.RecordBatch.from_pydict({"forest": np.full(len(cell), number), "cell": cell, "held": own[cell]})
+
+    cells = counted.select(*USED).mapInArrow(run, "forest long, cell long, held long").groupBy("forest", "cell").agg(F.sum("held").alias("held")).toPandas()
+    for number, forest in enumerate(forests):
+        own, held = cells[cells["forest"] == number], np.zeros(forest.path.size)
+        held[own["cell"].to_numpy(np.int64)] = own["held"]
+        forest.weigh(held)
+    return forests
+
+
+def thresholds(forests: list[IsolationForest], known: DataFrame) -> list[float]:
+    """Each forest's :func:`threshold` from all rows of ``known(<counts>, good)``."""
+    shared = known.sparkSession.sparkContext.broadcast(forests)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, (forest, view) in enumerate(zip(shared.value, views(table(batch)))):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(view), number)), pa.array(forest.scores(view)), batch.column("good")],
+                                                 ["forest", "score", "good"])
+
+    rows = known.select(*USED, "good").mapInArrow(run, "forest long, score double, good boolean").groupBy("forest", "score", "good").count().toPandas()
+    own = [rows[rows["forest"] == number] for number in range(len(forests))]
+    return [threshold(x["score"].to_numpy(np.float64), x["good"].to_numpy(bool), x["count"].to_numpy(np.int64)) for x in own]
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, <counts>, base_failed, kept)`` per row of ``docs(doc_id, text, ...)``.
 
@@ -161,26 +209,23 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             columns = [pa.array(c.astype(np.int64)) for c in count_rules(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *COUNTS, "n_lines"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", *USED])
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in (*COUNTS, "n_lines"))
+    schema = "doc_id long, " + ", ".join(f"{c} long" for c in USED)
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, schema)
     counted = counted.withColumn("base_failed", F.expr(
         f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")).checkpoint()
-    used = [*COUNTS, "n_lines"]
     passing = counted.where("NOT base_failed")
-    sample = in_order(drawn(passing.select(F.xxhash64("doc_id", *used).alias("mark"), *used), SAMPLE_ROWS))
-    forests = [IsolationForest(view) for view in views(sample)]
-    labelled = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(F.xxhash64(F.col("doc_id").cast("long")).alias("mark"), "doc_id", "quality")
-    known = in_order(drawn(labelled, CALIBRATION_ROWS).join(passing, "doc_id").select("mark", *used, "quality").distinct())
-    limits = [threshold(forest.scores(view), known[:, -1] == 1) for forest, view in zip(forests, views(known[:, :-1]))]
+    draw = in_order(drawn(passing.select(F.xxhash64("doc_id", *USED).alias("mark"), *USED), CUT_ROWS))
+    forests = weighed([IsolationForest(view) for view in views(draw)], passing)
+    labelled = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), (F.col("quality") == 1).alias("good"))
+    limits = thresholds(forests, labelled.join(passing, "doc_id").select("doc_id", *USED, "good").distinct())
     model = docs.sparkSession.sparkContext.broadcast((forests, limits))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forests, limits = model.value
         for batch in batches:
-            rows = np.stack([batch.column(c).to_numpy() for c in used], axis=1)
-            anomaly = np.stack([f.scores(view) for f, view in zip(forests, views(rows))], axis=1)
+            anomaly = np.stack([f.scores(view) for f, view in zip(forests, views(table(batch)))], axis=1)
             failed = batch.column("base_failed").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_pydict({
                 **{c: batch.column(c) for c in ("doc_id", *COUNTS, "base_failed")},

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.quality_rules import document_quality, judge, threshold
+from quarry.llm import quality_rules
+from quarry.llm.quality_rules import IsolationForest, document_quality, judge, threshold, thresholds, views, weighed
 from quarry.llm.sampling import labelled_texts
 from quarry.llm.toxicity import document_toxicity, score_toxicity
 from tests.llm.brute import words
@@ -46,6 +47,19 @@ def test_rare_kinds_of_junk_are_found():
     assert threshold(np.append(scores[:2000], np.full(200, 0.4)), np.arange(2200) < 2000) == np.inf
 
 
+def test_forests_and_thresholds_use_all_rows(spark):
+    kinds = spark.range(30000).selectExpr("id", "100 n_words", "400 + id % 50 word_chars", "IF(id < 29990, id % 3, 90) n_symbols", "0L n_dup_lines", "0L n_repeat_words", "9 n_lines")
+    counted = kinds.select("id", *[F.col(c).cast("long").alias(c) for c in quality_rules.USED])
+    draw = counted.where("id < 2000").drop("id").toPandas().to_numpy()
+    forests = weighed([IsolationForest(view) for view in views(draw)], counted)
+    # A cell without others to part from adds nothing to the depth; the sums are those of all rows.
+    assert {round(forest.norm, 6) for forest in forests} == {round(2 * float(np.log(30000)), 6)}
+    known = counted.withColumn("good", F.col("id") < 29990)
+    rows = known.toPandas()
+    want = [threshold(forest.scores(view), rows["good"].to_numpy()) for forest, view in zip(forests, views(rows[list(quality_rules.USED)].to_numpy()))]
+    assert thresholds(forests, known) == want
+
+
 def test_unusual_combinations_are_found(spark):
     # Made-up texts: good ones have short words and no symbols, or long words and many; bad ones short words and many.
     def text(i, size, symbols):
