@@ -49,11 +49,13 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     a null body or one that is not JSON; ``empty`` for a JSON value that is
     empty or false.
     """
-    parsed = J.parse(F.col("body"))
+    # As a column of its own the value is parsed once, not once for every rule that looks at it.
+    value = F.col("__value")
     reason = (F.when(F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string")))
-              .when(F.col("body").isNull() | parsed.isNull(), F.lit("bad_json"))
-              .when(J.is_empty_or_false(parsed), F.lit("empty")))
-    return pages.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+              .when(value.isNull(), F.lit("bad_json"))
+              .when(J.is_empty_or_false(value), F.lit("empty")))
+    return (pages.withColumn("__value", J.parse(F.col("body"))).withColumn("reason", reason).drop("__value")
+            .withColumn("usable", F.col("reason").isNull()))
 
 
 def stop_points(classified: DataFrame, requests: DataFrame) -> DataFrame:

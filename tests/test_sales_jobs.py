@@ -11,7 +11,8 @@ import os
 import pytest
 
 from quarry.plans import sales
-from quarry.sources import raw_zone, storage, zones
+from quarry.sinks import files as sink
+from quarry.sources import raw_zone, sales_service, storage, zones
 from quarry.sources.avro import SALE_SCHEMA, same_record_schema, writer_schema
 
 TOKEN = "test-token"  # made-up credential for the tests
@@ -212,6 +213,23 @@ def test_rerun_changes_nothing(spark, scratch_dir):
                      (2, "2022-08-09", 0, True, 0, 0), (2, "2022-08-10", 1, True, 1, 2)]
 
 
+def test_page_files_are_written_by_all_tasks(spark, scratch_dir):
+    days = [(1, "2022-08-09", n) for n in range(1, 101)]
+    pages = spark.createDataFrame([(*d, "[]") for d in days], "store_id bigint, sale_date string, page int, payload string")
+    records = spark.createDataFrame([(1, day, f"sales_{day}_{n}", 1, *BASIC[0].values()) for _, day, n in days],
+                                    "store_id bigint, sale_date string, stem string, position int, "
+                                    "client string, purchase_date string, product string, price int")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sink.write_page_files(pages.distinct(), scratch_dir, "a").rdd.getNumPartitions() == tasks
+    assert sink.write_avro_pages(records, scratch_dir, "a", SALE_SCHEMA).rdd.getNumPartitions() == tasks
+
+
+def test_response_is_parsed_once_for_all_rules(spark):
+    """Telling text after the first value takes two readings of a body; the rules take no more."""
+    judged = sales_service.classify_responses(service(spark, [(1, "2022-08-09", 1, 200, page(BASIC))]).repartition(2))
+    assert judged._jdf.queryExecution().executedPlan().toString().count("parseJson(") == 2
+
+
 def test_backfill_resumes_after_interruption(spark, scratch_dir):
     rows = [(1, f"2022-08-{d:02d}", 1, 200, page(BASIC)) for d in range(1, 6)]
     resp = service(spark, rows)
